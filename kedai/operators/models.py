@@ -41,12 +41,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def embed_texts(df: DataFrame, key_col: str, text_col: str, prefix: str, factory,
-                settings: Settings = DEFAULT, partitions: int | None = None) -> DataFrame:
-    """``key, embedding`` for every row; calls hold at most ``embed_batch_size`` texts."""
+                settings: Settings = DEFAULT, partitions: int | None = None,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """``key, *keep, embedding`` for every row; calls hold at most ``embed_batch_size`` texts.
+
+    Columns named in ``keep`` pass through unchanged, which saves joining the
+    vectors back to their rows.
+    """
     ship_package(df.sparkSession)
     _check(factory)
-    key_type = df.schema[key_col].dataType
-    schema = T.StructType([T.StructField(key_col, key_type), T.StructField("embedding", T.ArrayType(T.FloatType()))])
+    passed = [key_col] + [c for c in keep if c != key_col]
+    schema = T.StructType([df.schema[c] for c in passed] + [T.StructField("embedding", T.ArrayType(T.FloatType()))])
+    cols = passed + ([text_col] if text_col not in passed else [])
     batch, attempts, base = settings.embed_batch_size, settings.max_attempts, settings.retry_base_delay_s
 
     def run(batches):
@@ -58,9 +64,11 @@ def embed_texts(df: DataFrame, key_col: str, text_col: str, prefix: str, factory
                 client = factory()
             texts = [prefix + ("" if t is None else str(t)) for t in pdf[text_col]]
             vecs = embed_batches(client, texts, batch, attempts, base)
-            yield pd.DataFrame({key_col: pdf[key_col].values, "embedding": vecs})
+            out = pdf[passed].copy()
+            out["embedding"] = vecs
+            yield out
 
-    src = df.select(key_col, text_col)
+    src = df.select(*cols)
     if partitions:
         src = src.repartition(partitions)
     return src.mapInPandas(run, schema)
@@ -72,6 +80,13 @@ def embed_passages(documents: DataFrame, factory, settings: Settings = DEFAULT,
     return embed_texts(documents, "id", "content", "passage: ", factory, settings, partitions)
 
 
+def embed_documents(documents: DataFrame, factory, settings: Settings = DEFAULT,
+                    partitions: int | None = None) -> DataFrame:
+    """Documents with their ``embedding`` appended, content and metadata carried through."""
+    return embed_texts(documents, "id", "content", "passage: ", factory, settings, partitions,
+                       keep=("content", "metadata"))
+
+
 def embed_queries(questions: DataFrame, factory, settings: Settings = DEFAULT,
                   index_model: str | None = None, partitions: int | None = None) -> DataFrame:
     """``query_id, embedding`` of ``'query: ' + question`` for non-blank questions."""

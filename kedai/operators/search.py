@@ -187,3 +187,60 @@ def sq_distance_expr(a: str, b: str):
         F.lit(0.0).cast("double"),
         lambda acc, x: acc + x,
     )
+
+
+def _range_scorer(max_score: float, dim: int):
+    def score(batches):
+        for rb in batches:
+            qcol = rb.column("qs")
+            dcol = rb.column("ds")
+            out_q, out_d, out_s = [], [], []
+            for i in range(rb.num_rows):
+                qids, qv = _unpack(qcol, i, "query_id", dim)
+                dids, dv = _unpack(dcol, i, "id", dim)
+                if len(qids) == 0 or len(dids) == 0:
+                    continue
+                approx = (qv * qv).sum(1)[:, None] + (dv * dv).sum(1)[None, :] - 2.0 * (qv @ dv.T)
+                qi, di = np.nonzero(approx <= max_score + _SLACK)
+                exact = exact_sq_dist(qv[qi], dv[di])
+                keep = exact <= max_score
+                out_q.append(qids[qi][keep])
+                out_d.append(dids[di][keep])
+                out_s.append(exact[keep])
+            if out_q:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(out_q), pa.int64()),
+                     pa.array(np.concatenate(out_d), pa.int64()),
+                     pa.array(np.concatenate(out_s), pa.float64())],
+                    names=["query_id", "id", "score"])
+    return score
+
+
+def tile_within(questions: DataFrame, docs: DataFrame, max_score: float, dim: int,
+                tile_rows: int = TILE_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Every (question, document) pair with squared distance <= ``max_score``.
+
+    Same tiled layout as ``tile_topk``; each tile emits only the pairs inside
+    the radius, re-scored exactly.  Returns ``query_id, id, score``.
+    """
+    ship_package(questions.sparkSession)
+    docs = docs.where(F.size("embedding") == dim)
+    questions = questions.where(F.size("embedding") == dim)
+    n_d = docs.count()
+    if n_d == 0:
+        return questions.sparkSession.createDataFrame([], "query_id long, id long, score double")
+    n_tiles = max(1, math.ceil(n_d / tile_rows))
+    n_blocks = max(1, math.ceil(questions.count() / block_rows))
+    tiles = (
+        docs.withColumn("_t", F.pmod(F.xxhash64("id"), F.lit(n_tiles)))
+        .groupBy("_t")
+        .agg(F.collect_list(F.struct(F.col("id"), F.col("embedding").alias("v"))).alias("ds"))
+    )
+    blocks = (
+        questions.withColumn("_b", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+        .groupBy("_b")
+        .agg(F.collect_list(F.struct(F.col("query_id"), F.col("embedding").alias("v"))).alias("qs"))
+        .withColumn("_t", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1).cast("long"))))
+    )
+    pairs = blocks.join(tiles, "_t").select("qs", "ds")
+    return pairs.mapInArrow(_range_scorer(float(max_score), dim), HIT_SCHEMA)
