@@ -2,8 +2,377 @@
 
 Each constant is named for what it computes; ``ORACLE_SQL`` maps job names
 to them.  Tests run a job and its SQL over the same small tables and compare.
+The fragments below spell out the shared rules once: Unicode white space,
+the missing-value tokens, the field cleaning, squared distance and the
+adaptive cut.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from kedai.config import DOMAIN_KEYWORDS, NA_TOKENS
+
+# Unicode white space as in Python's str.isspace(), in RE2 syntax.
+_WS = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
+_NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+
+
+def _clean(col: str) -> str:
+    return (f"(CASE WHEN {col} IS NULL OR {col} IN ({_NA_LIST}) THEN '' "
+            f"ELSE trim(regexp_replace({col}, '{_WS}+', ' ', 'g'), ' ') END)")
+
+
+def _trim_ws(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _words(col: str) -> str:
+    return f"CAST(len(regexp_extract_all({col}, '[^\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+')) AS INTEGER)"
+
+
+def _cut(words: str) -> str:
+    return (f"(CASE WHEN {words} <= 3 THEN least(0.65::DOUBLE, 0.3::DOUBLE + 0.35::DOUBLE) "
+            f"WHEN {words} <= 6 THEN least(0.55::DOUBLE, 0.3::DOUBLE + 0.25::DOUBLE) "
+            f"WHEN {words} <= 10 THEN least(0.45::DOUBLE, 0.3::DOUBLE + 0.15::DOUBLE) "
+            f"ELSE 0.3::DOUBLE END)")
+
+
+def _domain(col: str) -> str:
+    return "(" + " OR ".join(f"contains(lower({col}), '{k}')" for k in DOMAIN_KEYWORDS) + ")"
+
+
+_SQ_DIST = ("list_reduce(list_transform(list_zip(q.embedding, d.embedding), "
+            "lambda p: (p[1]::DOUBLE - p[2]::DOUBLE) * (p[1]::DOUBLE - p[2]::DOUBLE)), lambda a, b: a + b)")
+
+_CLEAN_VENUES = f"""clean AS (
+  SELECT row_id, {_clean('kota')} AS location, {_clean('akun_instagram')} AS source,
+         {_clean('kategori_tempat')} AS category, {_clean('deskripsi')} AS description,
+         {_clean('opini')} AS opinion
+  FROM venue_rows)"""
+
+_DOCS = """docs AS (
+  SELECT v.row_id AS id, v.embedding FROM venue_vectors v
+  WHERE v.embedding IS NOT NULL AND v.row_id IN (SELECT row_id FROM venue_rows))"""
+
+_CANDIDATES = f"""{_DOCS},
+qv AS (SELECT query_id, question, embedding FROM asked_questions WHERE embedding IS NOT NULL),
+scored AS (SELECT q.query_id, d.id, {_SQ_DIST} AS score FROM qv q CROSS JOIN docs d),
+cand AS (
+  SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score, id) AS INTEGER) AS rank,
+         id, score
+  FROM scored QUALIFY rank <= 15)"""
+
+_CUTS = f"""cuts AS (
+  SELECT query_id, {_cut(_words('coalesce(question, \'\')'))} AS threshold, {_domain('question')} AS in_domain
+  FROM qv),
+relaxed AS (
+  SELECT c.query_id, c.rank, c.id, c.score,
+         CASE WHEN min(c.score) OVER (PARTITION BY c.query_id) >= t.threshold AND coalesce(t.in_domain, false)
+              THEN least(0.85::DOUBLE, t.threshold + 0.2::DOUBLE) ELSE t.threshold END AS cut_used
+  FROM cand c JOIN cuts t USING (query_id)),
+hits AS (SELECT query_id, rank, id, score, cut_used FROM relaxed WHERE score < cut_used AND rank <= 5)"""
+
+_CONTENT = ("'Kategori: ' || category || chr(10) || 'Lokasi: ' || location || chr(10) || 'Sumber: ' || source "
+            "|| chr(10) || chr(10) || 'Deskripsi:' || chr(10) || description || chr(10) || chr(10) "
+            "|| 'Opini:' || chr(10) || opinion")
+
+_CONTEXT_BLOCK = ("'--- Sumber ' || n || ' ---' || chr(10) || 'Nama Referensi: ' || source || chr(10) "
+                  "|| 'Lokasi Referensi: ' || location || chr(10) || content || chr(10) "
+                  "|| '(Sumber: ' || source || ')' || chr(10) || chr(10)")
+
+SELECTED_CORPUS_COLUMNS_SQL = """
+SELECT row_id, kota AS location, akun_instagram AS source, kategori_tempat AS category,
+       deskripsi AS description, opini AS opinion
+FROM venue_rows"""
+
+CLEANED_VENUE_FIELDS_SQL = f"""
+WITH {_CLEAN_VENUES}
+SELECT * FROM clean"""
+
+DELIVERY_ORDER_IDS_SQL = """
+SELECT row_id, row_number() OVER (ORDER BY src_file::BLOB, src_line, row_id) AS id FROM venue_rows"""
+
+VENUE_DOCUMENTS_SQL = f"""
+WITH {_CLEAN_VENUES}
+SELECT row_id AS id, {_CONTENT} AS content,
+       {{'id': row_id, 'category': category, 'location': location, 'source': source}} AS metadata
+FROM clean"""
+
+CACHED_VECTOR_INDEX_SQL = f"""
+WITH {_CLEAN_VENUES}
+SELECT c.row_id AS id, {_CONTENT} AS content,
+       {{'id': c.row_id, 'category': category, 'location': location, 'source': source}} AS metadata,
+       v.embedding
+FROM clean c JOIN venue_vectors v ON v.row_id = c.row_id
+WHERE v.embedding IS NOT NULL"""
+
+INDEX_DOCUMENT_COUNT_SQL = """
+SELECT count(*) AS doc_count, count(*) > 0 AS ready FROM venue_rows"""
+
+VECTOR_PROBLEMS_SQL = """
+SELECT v.row_id,
+  CASE WHEN v.embedding IS NULL THEN 'null_embedding'
+       WHEN v.row_id NOT IN (SELECT row_id FROM venue_rows) THEN 'orphan'
+       WHEN len(v.embedding) <> 64 THEN 'bad_dimension'
+       WHEN list_bool_or(list_transform(v.embedding, lambda x: isnan(x) OR isinf(x))) THEN 'not_finite'
+  END AS problem
+FROM venue_vectors v"""
+
+QUESTION_STATUS_SQL = f"""
+SELECT query_id, {_trim_ws('question')} AS question_clean,
+  CASE WHEN question IS NULL OR {_trim_ws('question')} = '' THEN 'empty'
+       WHEN length(question) > 200 THEN 'too_long' ELSE 'ok' END AS status
+FROM asked_questions"""
+
+DOMAIN_FLAGS_SQL = f"""
+SELECT query_id, {_domain('question')} AS in_domain FROM asked_questions"""
+
+ADAPTIVE_CUTS_SQL = f"""
+WITH w AS (SELECT query_id, {_words('question')} AS word_count FROM asked_questions WHERE question IS NOT NULL)
+SELECT query_id, word_count, {_cut('word_count')} AS threshold,
+       least(0.85::DOUBLE, {_cut('word_count')} + 0.2::DOUBLE) AS relaxed
+FROM w"""
+
+KEYWORD_QUESTION_COUNTS_SQL = "\nSELECT keyword, count(q.query_id) AS questions FROM (VALUES " + ", ".join(
+    f"('{k}')" for k in DOMAIN_KEYWORDS) + """) AS kw(keyword)
+LEFT JOIN asked_questions q ON contains(lower(q.question), kw.keyword)
+GROUP BY keyword"""
+
+REPEATED_QUESTION_GROUPS_SQL = f"""
+WITH n AS (
+  SELECT query_id, asked_at, trim(regexp_replace(lower(question), '{_WS}+', ' ', 'g'), ' ') AS question_norm
+  FROM asked_questions WHERE question IS NOT NULL AND {_trim_ws('question')} <> '')
+SELECT question_norm, count(*) AS times, arg_min(query_id, (asked_at, query_id)) AS first_query_id,
+       list_sort(list(query_id)) AS query_ids
+FROM n GROUP BY question_norm HAVING count(*) >= 2"""
+
+_FIELD_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{src}' AS field, count(*) AS rows, count(*) FILTER (WHERE {src} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {src} IN ({_NA_LIST})) AS na_tokens,
+       count(*) FILTER (WHERE {_clean(src)} = '') AS empty_after_clean,
+       count(*) FILTER (WHERE {src} IS NOT NULL AND {_clean(src)} <> {src}) AS changed,
+       CAST(max(length({_clean(src)})) AS INTEGER) AS max_clean_length FROM venue_rows"""
+    for src in ("kota", "akun_instagram", "kategori_tempat", "deskripsi", "opini"))
+
+CORPUS_FIELD_PROFILE_SQL = "\n" + _FIELD_PROFILE
+
+DUPLICATE_VENUE_GROUPS_SQL = f"""
+WITH {_CLEAN_VENUES}
+SELECT min(row_id) AS first_row_id, count(*) AS copies, list_sort(list(row_id)) AS row_ids
+FROM clean GROUP BY location, source, category, description, opinion HAVING count(*) >= 2"""
+
+CITY_CATEGORY_ROLLUP_SQL = f"""
+WITH {_CLEAN_VENUES}
+SELECT location, category, count(*) AS records,
+       count(DISTINCT CASE WHEN source <> '' THEN source END) AS distinct_sources
+FROM clean GROUP BY ROLLUP (location, category)"""
+
+NEAREST_DOCUMENTS_SQL = f"""
+WITH {_CANDIDATES}
+SELECT query_id, rank, id, score FROM cand WHERE rank <= 5"""
+
+THRESHOLD_HITS_SQL = f"""
+WITH {_CANDIDATES}
+SELECT query_id, rank, id, score FROM cand WHERE score < 0.3::DOUBLE AND rank <= 5"""
+
+CANDIDATE_DIAGNOSTICS_SQL = f"""
+WITH {_CANDIDATES}
+SELECT query_id, rank, id, score, score < 0.3::DOUBLE AND rank <= 5 AS accepted,
+  CASE WHEN score < 0.3::DOUBLE AND rank <= 5 THEN NULL
+       WHEN score >= 0.3::DOUBLE THEN 'over_threshold' ELSE 'over_k' END AS reject_reason
+FROM cand"""
+
+RELAXED_HITS_SQL = f"""
+WITH {_CANDIDATES}, {_CUTS}
+SELECT query_id, rank, id, score, cut_used FROM hits"""
+
+_FIRST_CUT_HITS = f"""{_CANDIDATES}, {_CUTS},
+first_hits AS (
+  SELECT c.query_id, c.rank, c.id, c.score FROM cand c JOIN cuts t USING (query_id)
+  WHERE c.score < t.threshold AND c.rank <= 5)"""
+
+_CONTEXT_OF = f"""{_CLEAN_VENUES},
+blocks AS (
+  SELECT h.query_id, h.rank, source, location, {_CONTENT} AS content,
+         row_number() OVER (PARTITION BY h.query_id ORDER BY h.rank) AS n
+  FROM HITS h JOIN clean c ON c.row_id = h.id),
+ctx AS (
+  SELECT query_id, count(*) AS n_hits,
+         string_agg({_CONTEXT_BLOCK}, '' ORDER BY n) AS blocks
+  FROM blocks GROUP BY query_id)"""
+
+QUESTION_CONTEXT_SQL = f"""
+WITH {_FIRST_CUT_HITS}, {_CONTEXT_OF.replace('HITS', 'first_hits')}
+SELECT q.query_id, CAST(coalesce(x.n_hits, 0) AS INTEGER) AS n_sources,
+       CASE WHEN x.n_hits IS NULL THEN 'Tidak ada dokumen relevan ditemukan.'
+            ELSE 'Informasi Relevan:' || chr(10) || chr(10) || x.blocks END AS context
+FROM qv q LEFT JOIN ctx x USING (query_id)"""
+
+ASSEMBLED_CONTEXT_SQL = f"""
+WITH {_CANDIDATES}, {_CUTS}, {_CONTEXT_OF.replace('HITS', 'hits')}
+SELECT q.query_id, CAST(coalesce(x.n_hits, 0) AS INTEGER) AS n_hits,
+       CASE WHEN x.n_hits IS NULL THEN 'Tidak ada dokumen relevan ditemukan.'
+            ELSE 'Informasi Relevan:' || chr(10) || chr(10) || x.blocks END AS context
+FROM qv q LEFT JOIN ctx x USING (query_id)"""
+
+CITED_SOURCES_SQL = f"""
+WITH {_CANDIDATES}, {_CUTS}, {_CLEAN_VENUES}
+SELECT h.query_id, list({{'name': c.source, 'location': c.location}} ORDER BY h.rank) AS sources
+FROM hits h JOIN clean c ON c.row_id = h.id GROUP BY h.query_id"""
+
+CONTEXT_SIZE_BY_TIER_SQL = f"""
+WITH {_CANDIDATES}, {_CUTS}, {_CONTEXT_OF.replace('HITS', 'hits')},
+words AS (SELECT query_id, {_words('coalesce(question, \'\')')} AS wc FROM qv)
+SELECT CASE WHEN wc <= 3 THEN '1-3' WHEN wc <= 6 THEN '4-6' WHEN wc <= 10 THEN '7-10' ELSE '11+' END AS tier,
+       count(*) AS questions, avg(n_hits)::DOUBLE AS mean_hits,
+       avg(length('Informasi Relevan:' || chr(10) || chr(10) || blocks))::DOUBLE AS mean_chars,
+       CAST(max(length('Informasi Relevan:' || chr(10) || chr(10) || blocks)) AS INTEGER) AS max_chars
+FROM ctx JOIN words USING (query_id) GROUP BY tier"""
+
+TIER_OUTCOMES_SQL = f"""
+WITH {_DOCS},
+qv AS (SELECT query_id, question, embedding FROM asked_questions
+       WHERE embedding IS NOT NULL AND {_trim_ws('question')} <> ''),
+best AS (SELECT q.query_id, min({_SQ_DIST}) AS best FROM qv q CROSS JOIN docs d GROUP BY q.query_id),
+t AS (SELECT query_id, {_words('question')} AS wc, {_cut(_words('question'))} AS threshold,
+             {_domain('question')} AS in_domain FROM qv),
+o AS (SELECT t.*, b.best, b.best < t.threshold AS first_pass,
+             NOT (b.best < t.threshold) AND t.in_domain AND b.best < least(0.85::DOUBLE, t.threshold + 0.2::DOUBLE) AS relaxed_only
+      FROM t LEFT JOIN best b USING (query_id))
+SELECT CASE WHEN wc <= 3 THEN '1-3' WHEN wc <= 6 THEN '4-6' WHEN wc <= 10 THEN '7-10' ELSE '11+' END AS tier,
+       count(*) AS questions, count(*) FILTER (WHERE first_pass) AS first_pass,
+       count(*) FILTER (WHERE relaxed_only) AS relaxed_only,
+       count(*) FILTER (WHERE NOT coalesce(first_pass, false) AND NOT coalesce(relaxed_only, false)) AS none
+FROM o GROUP BY tier"""
+
+DOCUMENT_HIT_FREQUENCY_SQL = f"""
+WITH {_FIRST_CUT_HITS}
+SELECT id, count(*) AS hits, CAST(min(rank) AS INTEGER) AS best_rank, avg(score)::DOUBLE AS mean_score
+FROM first_hits GROUP BY id"""
+
+UNREACHED_DOCUMENTS_SQL = f"""
+WITH {_CANDIDATES}, {_CLEAN_VENUES}
+SELECT d.id, c.location, c.category FROM docs d JOIN clean c ON c.row_id = d.id
+WHERE d.id NOT IN (SELECT id FROM cand WHERE rank <= 5)"""
+
+NEAR_DUPLICATE_PAIRS_SQL = f"""
+WITH {_DOCS}, {_CLEAN_VENUES},
+content AS (SELECT row_id AS id, {_CONTENT} AS content FROM clean),
+pairs AS (
+  SELECT q.id AS id_a, d.id AS id_b, {_SQ_DIST} AS score
+  FROM docs q JOIN docs d ON q.id < d.id)
+SELECT p.id_a, p.id_b, p.score, ca.content = cb.content AS same_text
+FROM pairs p JOIN content ca ON ca.id = p.id_a JOIN content cb ON cb.id = p.id_b
+WHERE p.score <= 0.01::DOUBLE"""
+
+LATEST_ATTEMPTS_SQL = """
+SELECT query_id, arg_max(answer_id, (attempt, generated_at, answer_id)) AS answer_id,
+       CAST(max(attempt) AS INTEGER) AS attempt,
+       arg_max(error_kind IS NULL, (attempt, generated_at, answer_id)) AS answered,
+       count(*) AS n_attempts
+FROM draft_answers GROUP BY query_id"""
+
+_JS_WS = r"[\t\n\x{0b}\x{0c}\r \x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]"
+
+_URL = f"""(CASE
+  WHEN t IS NULL OR t = '' THEN NULL
+  WHEN starts_with(t, 'http://') OR starts_with(t, 'https://') THEN t
+  WHEN regexp_replace(regexp_replace(t, '^@+', ''), '^/+|/+$', '', 'g') = '' THEN NULL
+  ELSE 'https://www.instagram.com/' || regexp_replace(regexp_replace(t, '^@+', ''), '^/+|/+$', '', 'g') || '/' END)"""
+
+CITATION_LINKS_SQL = f"""
+WITH e AS (
+  SELECT answer_id, unnest(sources) AS s, unnest(generate_series(1, len(sources))) AS position
+  FROM draft_answers WHERE sources IS NOT NULL AND len(sources) > 0),
+t AS (SELECT answer_id, CAST(position AS INTEGER) AS position, s.name AS name, s.location AS location,
+             regexp_replace(s.name, '^{_JS_WS}+|{_JS_WS}+$', '', 'g') AS t FROM e)
+SELECT answer_id, position, name, location, {_URL} AS url FROM t"""
+
+CITED_HANDLE_COUNTS_SQL = f"""
+WITH latest AS (
+  SELECT query_id, arg_max(answer_id, (attempt, generated_at, answer_id)) AS answer_id FROM draft_answers
+  GROUP BY query_id),
+final AS (SELECT d.* FROM draft_answers d JOIN latest l USING (answer_id) WHERE d.error_kind IS NULL),
+e AS (SELECT answer_id, unnest(sources) AS s FROM final WHERE sources IS NOT NULL),
+t AS (SELECT answer_id, regexp_replace(s.name, '^{_JS_WS}+|{_JS_WS}+$', '', 'g') AS t FROM e),
+u AS (SELECT answer_id, {_URL} AS url FROM t)
+SELECT url, count(*) AS citations, count(DISTINCT answer_id) AS answers FROM u WHERE url IS NOT NULL GROUP BY url"""
+
+GENERATION_FAILURES_SQL = """
+SELECT model, CAST(generated_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS attempts,
+       count(error_kind) AS failures,
+       count(*) FILTER (WHERE error_kind = 'rate_limit') AS rate_limited,
+       count(*) FILTER (WHERE error_kind = 'api_error') AS api_errors,
+       count(*) FILTER (WHERE error_kind IS NOT NULL AND error_kind NOT IN ('rate_limit', 'api_error')) AS other_errors,
+       CAST(max(attempt) AS INTEGER) AS max_attempt
+FROM draft_answers GROUP BY ALL"""
+
+_FIRST_FORWARDED = _trim_ws("split_part(forwarded_for, ',', 1)")
+_CLIENT = (f"(CASE WHEN forwarded_for IS NOT NULL AND forwarded_for <> '' THEN {_FIRST_FORWARDED} "
+           f"WHEN peer_host IS NOT NULL AND peer_host <> '' THEN peer_host ELSE 'unknown' END)")
+
+REQUEST_CLIENTS_SQL = f"""
+SELECT DISTINCT request_id, {_CLIENT} AS client FROM chat_requests"""
+
+DISTINCT_REQUEST_LOG_SQL = """
+SELECT DISTINCT request_id, ts, logged_at, forwarded_for, peer_host, question FROM chat_requests"""
+
+DAILY_QUOTA_DECISIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT request_id, ts, {_CLIENT} AS client FROM chat_requests),
+r AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+             row_number() OVER (PARTITION BY client, CAST(ts AT TIME ZONE 'UTC' AS DATE) ORDER BY ts, request_id) AS n
+      FROM d)
+SELECT request_id, client, day, n <= 300 AS allowed, CASE WHEN n <= 300 THEN 'ok' ELSE 'daily' END AS reason,
+       CAST(CASE WHEN n <= 300 THEN 0 ELSE 60 END AS INTEGER) AS retry_after_seconds
+FROM r"""
+
+LATE_LINES_BY_DAY_SQL = """
+WITH d AS (SELECT DISTINCT request_id, ts, logged_at FROM chat_requests),
+o AS (SELECT *, (epoch_us(logged_at) - epoch_us(ts)) / 1e6 AS lag,
+             max(ts) OVER (ORDER BY logged_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM d)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS requests, count(*) FILTER (WHERE lag > 60) AS late,
+       max(lag)::DOUBLE AS max_lag_seconds, count(*) FILTER (WHERE ts < before) AS out_of_order
+FROM o GROUP BY day"""
+
+DAILY_DISTINCT_CLIENTS_SQL = f"""
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT {_CLIENT}) AS clients_est
+FROM chat_requests GROUP BY day"""
+
+ORACLE_SQL: dict[str, str] = {
+    "select_corpus_columns": SELECTED_CORPUS_COLUMNS_SQL,
+    "clean_text": CLEANED_VENUE_FIELDS_SQL,
+    "assign_ids": DELIVERY_ORDER_IDS_SQL,
+    "build_documents": VENUE_DOCUMENTS_SQL,
+    "index_from_cached_vectors": CACHED_VECTOR_INDEX_SQL,
+    "index_count": INDEX_DOCUMENT_COUNT_SQL,
+    "validate_vectors": VECTOR_PROBLEMS_SQL,
+    "validate_questions": QUESTION_STATUS_SQL,
+    "flag_domain": DOMAIN_FLAGS_SQL,
+    "adaptive_threshold": ADAPTIVE_CUTS_SQL,
+    "keyword_hit_counts": KEYWORD_QUESTION_COUNTS_SQL,
+    "repeated_questions": REPEATED_QUESTION_GROUPS_SQL,
+    "corpus_quality_report": CORPUS_FIELD_PROFILE_SQL,
+    "corpus_duplicates": DUPLICATE_VENUE_GROUPS_SQL,
+    "corpus_rollup": CITY_CATEGORY_ROLLUP_SQL,
+    "similarity_topk": NEAREST_DOCUMENTS_SQL,
+    "threshold_retrieve": THRESHOLD_HITS_SQL,
+    "retrieval_diagnostics": CANDIDATE_DIAGNOSTICS_SQL,
+    "relaxed_retrieve": RELAXED_HITS_SQL,
+    "question_context": QUESTION_CONTEXT_SQL,
+    "assemble_context": ASSEMBLED_CONTEXT_SQL,
+    "collect_sources": CITED_SOURCES_SQL,
+    "context_length_stats": CONTEXT_SIZE_BY_TIER_SQL,
+    "threshold_tier_outcomes": TIER_OUTCOMES_SQL,
+    "document_retrieval_frequency": DOCUMENT_HIT_FREQUENCY_SQL,
+    "unretrieved_documents": UNREACHED_DOCUMENTS_SQL,
+    "near_duplicate_documents": NEAR_DUPLICATE_PAIRS_SQL,
+    "latest_answer_per_question": LATEST_ATTEMPTS_SQL,
+    "link_sources": CITATION_LINKS_SQL,
+    "source_citation_counts": CITED_HANDLE_COUNTS_SQL,
+    "generation_error_summary": GENERATION_FAILURES_SQL,
+    "resolve_clients": REQUEST_CLIENTS_SQL,
+    "dedupe_request_log": DISTINCT_REQUEST_LOG_SQL,
+    "daily_quota": DAILY_QUOTA_DECISIONS_SQL,
+    "late_request_report": LATE_LINES_BY_DAY_SQL,
+    "distinct_clients_daily_approx": DAILY_DISTINCT_CLIENTS_SQL,
+}
