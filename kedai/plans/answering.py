@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kedai.config import DEFAULT, Settings
-from kedai.functions.markdown import normalize_markdown
+from kedai.functions.markdown import with_normalized_markdown
 from kedai.functions.screening import relaxed_cut, threshold_for_words
 from kedai.operators.answers import build_prompts, route_column
 from kedai.operators.context import assemble_context, collect_sources
@@ -88,9 +88,8 @@ def answer_questions(questions: DataFrame, doc_vectors: DataFrame, documents: Da
     generated = generate_answers(prompts, generator, s)
     sources = collect_sources(hits, documents)
 
-    answered = generated.join(sources, "query_id", "left").select(
-        "query_id", F.lit("ok").alias("status"),
-        normalize_markdown("answer", s).alias("answer"),
+    answered = with_normalized_markdown(generated, "answer", "answer", s).join(sources, "query_id", "left").select(
+        "query_id", F.lit("ok").alias("status"), "answer",
         F.coalesce(F.col("sources"), F.array().cast(SOURCES_TYPE)).alias("sources"),
         F.array().cast("array<string>").alias("follow_up_suggestions"),
         F.lit(None).cast("string").alias("fallback_type"),

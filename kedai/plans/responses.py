@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.config import DEFAULT, Settings
-from kedai.functions.markdown import normalize_markdown
+from kedai.functions.markdown import with_normalized_markdown
 from kedai.session import FS
 
 STORED = ("query_id", "answer_id", "attempt", "generated_at", "answer", "n_sources", "error_kind")
@@ -37,13 +37,11 @@ class ResponseTable:
         return self.spark.read.parquet(f"{self.path}/v-{versions[-1]}")
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
-        rows = batch.select(
-            "query_id", "answer_id", "attempt", "generated_at",
-            normalize_markdown("answer", self.settings).alias("answer"),
+        rows = with_normalized_markdown(batch.select(
+            "query_id", "answer_id", "attempt", "generated_at", "answer",
             F.coalesce(F.size("sources"), F.lit(0)).cast("int").alias("n_sources"),
             "error_kind",
-        )
-        rows = rows.select(F.greatest(F.size(F.array()), F.lit(0)).alias("_x"), *STORED).drop("_x")
+        ), "answer", "answer", self.settings).select(*STORED)
         current = self.read()
         merged = rows if current is None else current.select(*STORED).unionByName(rows)
         order = F.struct("attempt", "generated_at", "answer_id")

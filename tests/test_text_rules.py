@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kedai.functions.clients import client_key
 from kedai.functions.links import profile_url
-from kedai.functions.markdown import normalize_markdown
+from kedai.functions.markdown import normalize_markdown, with_normalized_markdown
 from kedai.functions.screening import domain_flag, injection_flag, question_status, threshold_for_words
 from kedai.functions.text import clean_field, word_count
 from kedai.config import NA_TOKENS
@@ -122,3 +122,10 @@ def test_profile_url(spark, name, url):
 def test_client_key(spark, fwd, peer, client):
     df = spark.createDataFrame([(fwd, peer)], "forwarded_for string, peer_host string")
     assert df.select(client_key().alias("c")).first()["c"] == client
+
+
+def test_table_form_matches_expression(spark):
+    rows = [(1, "Intro\r\n1. A\r\n2) B"), (2, "* A\nLokasi: X\nAlasan: Y\n• B"), (3, None), (4, "1. Satu")]
+    df = spark.createDataFrame(rows, "answer_id bigint, answer string")
+    got = {r["answer_id"]: r["out"] for r in with_normalized_markdown(df, "answer", "out").collect()}
+    assert got == {1: "Intro\n\n- A\n- B", 2: "- A\n  Lokasi: X\nAlasan: Y\n\n- B", 3: None, 4: "- Satu"}
