@@ -180,15 +180,6 @@ def rank_hits(hits: DataFrame, k: int) -> DataFrame:
     )
 
 
-def sq_distance_expr(a: str, b: str):
-    """Squared Euclidean distance of two array columns in double, summed in element order."""
-    return F.aggregate(
-        F.zip_with(F.col(a), F.col(b), lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
-        F.lit(0.0).cast("double"),
-        lambda acc, x: acc + x,
-    )
-
-
 def _range_scorer(max_score: float, dim: int):
     def score(batches):
         for rb in batches:

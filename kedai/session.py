@@ -88,10 +88,6 @@ class FS:
             stream.close()
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def ensure_session_defaults(spark: SparkSession) -> SparkSession:
     """Settings every job relies on: UTC days and adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -99,23 +95,18 @@ def ensure_session_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
-
-
-_SHIPPED: set = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on Python workers, once per SparkContext.
+    """Make this package importable on local Python workers, once per SparkContext.
 
     Operators that run Python on executors (Arrow batch functions, grouped
-    pandas functions) call this first; it zips the installed package and adds
-    it with ``addPyFile``, so workers find it whatever their working folder.
+    pandas functions) call this first.  In local mode it zips the package and
+    adds it with ``addPyFile``, so workers find it whatever their working
+    folder.  On a cluster the package is expected on the executors already
+    (installed, or shipped with ``--py-files``), so nothing is written.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     import importlib.util
     import zipfile

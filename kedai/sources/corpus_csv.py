@@ -21,8 +21,3 @@ def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
     return raw.withColumn("src_file", F.input_file_name()).withColumn(
         "src_line", F.monotonically_increasing_id())
-
-
-def write_corpus_csv(df: DataFrame, path: str) -> None:
-    """Write records as one CSV file with a header, quoting as the reader expects."""
-    df.coalesce(1).write.mode("errorifexists").csv(path, header=True, escape='"', quoteAll=True)
