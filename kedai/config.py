@@ -114,6 +114,8 @@ class Settings:
     daily: int = 300
     minute_window_s: int = 60
     daily_retry_s: int = 60
+    quota_piece_rows: int = 1_000_000
+    quota_chain_pieces: int = 8
     time_zone: str = "UTC"
     vector_dim: int = 64
     corpus_columns: tuple[tuple[str, str], ...] = CORPUS_COLUMNS
