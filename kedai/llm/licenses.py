@@ -70,7 +70,7 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 
 #: Every known sentence has one of these; other sentences need no closer look.
 _HINT = re.compile(r"licen[sc]e|permission|redistribution|warranty|copyright|any later version|public domain|rights reserved|cc[ -]by|creative commons|neither the name", re.I)
-_BREAK = re.compile(r"(?<=[.!?;:])\s+|,?\s+(?=(?:or )?\(?at your option\)?,? any later)|\n\s*\n|\n(?=\S*\s*(?:licensed|released|this|copyright|spdx|permission|redistribution)\b)", re.I)
+_BREAK = re.compile(r"(?<=[.!?;])\s+|:\s*\n|,?\s+(?=(?:or )?\(?at your option\)?,? any later)|\n\s*\n|\n(?=\S*\s*(?:licensed|released|this|copyright|spdx|permission|redistribution)\b)", re.I)
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 
 
@@ -88,7 +88,7 @@ def sentence_ids(text: str) -> list[str]:
         if _HINT.search(sentence):
             plain = normalise(sentence)
             if plain.startswith("spdx license identifier "):
-                found.append("Spdx:" + sentence.split(":", 1)[-1].strip())
+                found.append("Spdx:" + sentence.split(":", 1)[-1].strip().split("\n")[0].strip())
                 continue
             found += [name for name, pattern in _KNOWN if pattern.fullmatch(plain)][:1]
     return found
