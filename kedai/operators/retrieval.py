@@ -22,7 +22,7 @@ def similarity_topk(questions: DataFrame, docs: DataFrame, k: int = 5,
                     settings: Settings = DEFAULT) -> DataFrame:
     """Exact k nearest documents per question: ``query_id, rank, id, score``."""
     return tile_topk(questions.select("query_id", "embedding"), docs.select("id", "embedding"),
-                     k, settings.vector_dim)
+                     k)
 
 
 def _threshold_col(threshold) -> Column:
@@ -86,13 +86,20 @@ def relaxed_retrieve(candidates: DataFrame, cuts: DataFrame, k: int = 5) -> Data
     )
 
 
+def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of all rows of ``a`` with all rows of ``b``, summed in element order, so that equal rows give equal values."""
+    total = np.zeros((len(a), len(b)))
+    for j in range(a.shape[1]):
+        total += a[:, j, None] * b[None, :, j]
+    return total
+
+
 def _mmr_picks(qv: np.ndarray, cand: np.ndarray, k: int, lam: float) -> list[int]:
     if len(cand) == 0:
         return []
-    qn = qv / np.linalg.norm(qv)
-    cn = cand / np.linalg.norm(cand, axis=1, keepdims=True)
-    to_query = cn @ qn
-    pair = cn @ cn.T
+    lengths = np.sqrt(np.diag(_dots(cand, cand)))
+    to_query = _dots(cand, qv[None])[:, 0] / (lengths * np.sqrt(_dots(qv[None], qv[None])[0, 0]))
+    pair = _dots(cand, cand) / (lengths[:, None] * lengths[None, :])
     picks = [int(np.argmax(to_query))]
     while len(picks) < min(k, len(cand)):
         redundancy = pair[:, picks].max(axis=1)

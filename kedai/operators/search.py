@@ -18,8 +18,11 @@ how the cell-probing (inverted file) search reuses the same kernel.
 
 Scores are squared Euclidean distances in double precision, summed in element
 order exactly like ``aggregate(zip_with(...))`` in SQL.  A fast matrix product
-ranks the pairs first; every pair within ``1e-7`` of a tile's k-th best is then
-re-scored exactly, so the final order (score, then id) is exact.
+ranks the pairs first; every pair that its rounding error could bring among a
+tile's k best is then re-scored exactly, so the final order (score, then id) is
+exact.  The error bound grows with the vectors' length and norms.
+
+All vectors of one search must have one length; others are an error.
 """
 
 from __future__ import annotations
@@ -36,7 +39,6 @@ from kedai.session import ship_package
 
 TILE_ROWS = 4096
 BLOCK_ROWS = 1024
-_SLACK = 1e-7
 
 HIT_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -54,6 +56,14 @@ def exact_sq_dist(q: np.ndarray, d: np.ndarray) -> np.ndarray:
     return acc
 
 
+def _matrix_scores(qv: np.ndarray, dv: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances by matrix product, and how far each question's may be off."""
+    q_norms, d_norms = (qv * qv).sum(1), (dv * dv).sum(1)
+    approx = q_norms[:, None] + d_norms[None, :] - 2.0 * (qv @ dv.T)
+    error = 16 * (qv.shape[1] + 4) * np.finfo(np.float64).eps * (q_norms + d_norms.max())
+    return approx, error
+
+
 def _unpack(list_col: pa.ListArray, i: int, key: str, dim: int):
     start = list_col.offsets[i].as_py()
     stop = list_col.offsets[i + 1].as_py()
@@ -70,13 +80,13 @@ def local_topk(qids, qv, dids, dv, k: int):
     if len(qids) == 0 or len(dids) == 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0)
-    approx = (qv * qv).sum(1)[:, None] + (dv * dv).sum(1)[None, :] - 2.0 * (qv @ dv.T)
+    approx, error = _matrix_scores(qv, dv)
     kk = min(k, len(dids))
     if kk < len(dids):
         kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
     else:
         kth = approx.max(axis=1)
-    qi, di = np.nonzero(approx <= (kth + _SLACK)[:, None])
+    qi, di = np.nonzero(approx <= (kth + 2 * error)[:, None])
     exact = exact_sq_dist(qv[qi], dv[di])
     cand_q = qids[qi]
     cand_d = dids[di]
@@ -111,11 +121,19 @@ def _scorer(k: int, dim: int):
     return score
 
 
-def _group_sizes(df: DataFrame, group_col: str | None) -> dict:
-    if group_col is None:
-        return {0: df.count()}
+def _group_sizes(df: DataFrame, group_col: str) -> tuple[dict, set[int]]:
+    """Rows of each group, and the lengths that the vectors have."""
     # One row per group: bounded by the number of groups, not by the data.
-    return {r[0]: r[1] for r in df.groupBy(group_col).count().collect()}
+    rows = df.groupBy(group_col).agg(
+        F.count(F.lit(1)), F.min(F.size("embedding")), F.max(F.size("embedding"))).collect()
+    return {r[0]: r[1] for r in rows}, {n for r in rows for n in r[2:]}
+
+
+def common_length(doc_lengths: set[int], question_lengths: set[int]) -> int:
+    """The length that all vectors share; different lengths cannot be compared and are an error."""
+    if len(doc_lengths) > 1 or question_lengths - doc_lengths:
+        raise ValueError(f"document vectors have lengths {sorted(doc_lengths)}, question vectors {sorted(question_lengths)}")
+    return next(iter(doc_lengths))
 
 
 def _size_map(sizes: dict, per: int):
@@ -125,7 +143,7 @@ def _size_map(sizes: dict, per: int):
     return F.create_map(*pairs) if pairs else F.create_map(F.lit(0), F.lit(1))
 
 
-def tile_topk(questions: DataFrame, docs: DataFrame, k: int, dim: int,
+def tile_topk(questions: DataFrame, docs: DataFrame, k: int,
               group_col: str | None = None, tile_rows: int = TILE_ROWS,
               block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact top-k documents per question (within matching groups, if given).
@@ -136,8 +154,8 @@ def tile_topk(questions: DataFrame, docs: DataFrame, k: int, dim: int,
     """
     ship_package(questions.sparkSession)
     g = group_col
-    docs = docs.where(F.size("embedding") == dim)
-    questions = questions.where(F.size("embedding") == dim)
+    docs = docs.where(F.col("embedding").isNotNull())
+    questions = questions.where(F.col("embedding").isNotNull())
     if g is None:
         docs = docs.withColumn("_g", F.lit(0))
         questions = questions.withColumn("_g", F.lit(0))
@@ -145,10 +163,11 @@ def tile_topk(questions: DataFrame, docs: DataFrame, k: int, dim: int,
         docs = docs.withColumnRenamed(g, "_g")
         questions = questions.withColumnRenamed(g, "_g")
 
-    d_sizes = _group_sizes(docs, "_g")
+    d_sizes, d_lengths = _group_sizes(docs, "_g")
     if not d_sizes:
         return questions.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    q_sizes = _group_sizes(questions, "_g")
+    q_sizes, q_lengths = _group_sizes(questions, "_g")
+    dim = common_length(d_lengths, q_lengths)
     n_tiles = _size_map(d_sizes, tile_rows)
     n_blocks = _size_map(q_sizes, block_rows)
 
@@ -191,8 +210,8 @@ def _range_scorer(max_score: float, dim: int):
                 dids, dv = _unpack(dcol, i, "id", dim)
                 if len(qids) == 0 or len(dids) == 0:
                     continue
-                approx = (qv * qv).sum(1)[:, None] + (dv * dv).sum(1)[None, :] - 2.0 * (qv @ dv.T)
-                qi, di = np.nonzero(approx <= max_score + _SLACK)
+                approx, error = _matrix_scores(qv, dv)
+                qi, di = np.nonzero(approx <= (max_score + error)[:, None])
                 exact = exact_sq_dist(qv[qi], dv[di])
                 keep = exact <= max_score
                 out_q.append(qids[qi][keep])
@@ -207,7 +226,7 @@ def _range_scorer(max_score: float, dim: int):
     return score
 
 
-def tile_within(questions: DataFrame, docs: DataFrame, max_score: float, dim: int,
+def tile_within(questions: DataFrame, docs: DataFrame, max_score: float,
                 tile_rows: int = TILE_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every (question, document) pair with squared distance <= ``max_score``.
 
@@ -215,13 +234,15 @@ def tile_within(questions: DataFrame, docs: DataFrame, max_score: float, dim: in
     the radius, re-scored exactly.  Returns ``query_id, id, score``.
     """
     ship_package(questions.sparkSession)
-    docs = docs.where(F.size("embedding") == dim)
-    questions = questions.where(F.size("embedding") == dim)
-    n_d = docs.count()
-    if n_d == 0:
+    docs = docs.where(F.col("embedding").isNotNull())
+    questions = questions.where(F.col("embedding").isNotNull())
+    d_sizes, d_lengths = _group_sizes(docs.withColumn("_g", F.lit(0)), "_g")
+    if not d_sizes:
         return questions.sparkSession.createDataFrame([], "query_id long, id long, score double")
-    n_tiles = max(1, math.ceil(n_d / tile_rows))
-    n_blocks = max(1, math.ceil(questions.count() / block_rows))
+    q_sizes, q_lengths = _group_sizes(questions.withColumn("_g", F.lit(0)), "_g")
+    dim = common_length(d_lengths, q_lengths)
+    n_tiles = max(1, math.ceil(d_sizes[0] / tile_rows))
+    n_blocks = max(1, math.ceil(q_sizes.get(0, 0) / block_rows))
     tiles = (
         docs.withColumn("_t", F.pmod(F.xxhash64("id"), F.lit(n_tiles)))
         .groupBy("_t")

@@ -34,7 +34,8 @@ def adaptive_hits(questions: DataFrame, doc_vectors: DataFrame, settings: Settin
                   relax: bool = True) -> DataFrame:
     """Hits at each question's adaptive cut, with the in-domain second pass when ``relax``.
 
-    ``questions``: ``query_id, question, embedding`` (rows without a vector are skipped).
+    ``questions``: ``query_id, question, embedding``.  Rows without a vector are skipped;
+    those without a text have no cut and so no hits.
     """
     from kedai.functions.screening import domain_flag
     from kedai.functions.text import word_count
@@ -42,8 +43,7 @@ def adaptive_hits(questions: DataFrame, doc_vectors: DataFrame, settings: Settin
     k = settings.top_k
     qv = questions.where(F.col("embedding").isNotNull())
     cand = similarity_topk(qv.select("query_id", "embedding"), doc_vectors, settings.threshold_fetch_factor * k, settings)
-    wc = F.coalesce(word_count("question"), F.lit(0))
-    cuts = qv.select("query_id", threshold_for_words(wc, settings).alias("threshold"),
+    cuts = qv.select("query_id", threshold_for_words(word_count("question"), settings).alias("threshold"),
                      domain_flag("question", settings).alias("in_domain")) \
         .withColumn("relaxed", relaxed_cut("threshold", settings))
     if relax:
@@ -62,9 +62,13 @@ def question_context(questions: DataFrame, doc_vectors: DataFrame, documents: Da
 
 def answer_questions(questions: DataFrame, doc_vectors: DataFrame, documents: DataFrame,
                      embedder, generator, settings: Settings = DEFAULT,
-                     index_model: str | None = None) -> DataFrame:
+                     index_model: str | None = None, failures_path: str | None = None) -> DataFrame:
     """One response per question: ``query_id, status, answer, sources,
-    follow_up_suggestions, fallback_type``."""
+    follow_up_suggestions, fallback_type``.
+
+    Failed generations (``query_id, error_kind, attempts``) are added to the
+    table at ``failures_path``, if given.
+    """
     s = settings
     screened = materialize(screen(questions, s))
     ok = screened.where(F.col("status") == "ok")
@@ -86,6 +90,9 @@ def answer_questions(questions: DataFrame, doc_vectors: DataFrame, documents: Da
                                 documents, to_generate, s)
     prompts = build_prompts(contexts.select("query_id", "context"), to_generate, s)
     generated = generate_answers(prompts, generator, s)
+    if failures_path is not None:
+        generated.where(F.col("error_kind").isNotNull()).select("query_id", "error_kind", "attempts") \
+            .write.mode("append").parquet(failures_path)
     sources = collect_sources(hits, documents)
 
     answered = with_normalized_markdown(generated, "answer", "answer", s).join(sources, "query_id", "left").select(

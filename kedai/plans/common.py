@@ -69,7 +69,7 @@ class VenueData:
             "query_id",
             word_count("question").alias("word_count"),
             domain_flag("question", s).alias("in_domain"),
-        ).withColumn("threshold", threshold_for_words(F.coalesce(F.col("word_count"), F.lit(0)), s)) \
+        ).withColumn("threshold", threshold_for_words("word_count", s)) \
          .withColumn("relaxed", relaxed_cut("threshold", s))
 
     def candidates(self, depth: int) -> DataFrame:

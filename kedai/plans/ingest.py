@@ -38,9 +38,13 @@ def rebuild_index(store: IndexStore, raw: DataFrame, embedder, settings: Setting
 
 def open_index(store: IndexStore, load_raw: Callable[[], DataFrame], embedder,
                settings: Settings = DEFAULT) -> DataFrame:
-    """The current index, built first when it is missing or empty; fails if still empty."""
+    """The current index, built first when it is missing or empty; fails if still empty,
+    or if another model than the embedder's made its vectors."""
     current = store.read()
     if current is not None and not current.isEmpty():
+        stored, (name, _) = store.info()["model"], model_info(embedder)
+        if stored != name:
+            raise IndexError_(f"index was embedded with {stored!r}, not {name!r}")
         return current
     built = rebuild_index(store, load_raw(), embedder, settings)
     if built.isEmpty():

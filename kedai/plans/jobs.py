@@ -162,19 +162,29 @@ def embed_passages(spark: SparkSession, data_dir: str, embedder=None) -> DataFra
     return spark.read.parquet(path).select("id", "embedding")
 
 
-def embed_queries(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:
+def _index_model(spark: SparkSession, index_path: str | None) -> str | None:
+    """The model that embedded the index, if there is an index to search."""
+    return IndexStore(spark, index_path).info()["model"] if index_path else None
+
+
+def embed_queries(spark: SparkSession, data_dir: str, embedder=None, index_path: str | None = None) -> DataFrame:
+    """Embed all questions; with ``index_path``, only by the model that embedded that index."""
     v = VenueData(spark, data_dir)
     emb = embedder or default_embedder(v.settings)
-    name, _ = model_info(emb)
-    return materialize(_embed_queries(v.questions, emb, v.settings, index_model=name))
+    return materialize(_embed_queries(v.questions, emb, v.settings, index_model=_index_model(spark, index_path)))
 
 
-def question_embedding_backfill(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:
-    """Keep stored query vectors, compute the missing ones, and merge both by query_id."""
+def question_embedding_backfill(spark: SparkSession, data_dir: str, embedder=None,
+                                index_path: str | None = None) -> DataFrame:
+    """Keep stored query vectors, compute the missing ones, and merge both by query_id.
+
+    With ``index_path``, only the model that embedded that index may compute them.
+    """
     v = VenueData(spark, data_dir)
     emb = embedder or default_embedder(v.settings)
     todo = v.questions.where(~is_blank("question"))
-    fresh = _embed_queries(todo.where(F.col("embedding").isNull()), emb, v.settings)
+    fresh = _embed_queries(todo.where(F.col("embedding").isNull()), emb, v.settings,
+                           index_model=_index_model(spark, index_path))
     merged = todo.select("query_id", "embedding").join(fresh.withColumnRenamed("embedding", "_new"), "query_id", "left")
     return materialize(merged.select(
         "query_id", F.coalesce(F.col("embedding"), F.col("_new")).alias("embedding"),
@@ -294,7 +304,7 @@ def threshold_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str, max_score: float = 0.01) -> DataFrame:
     v = VenueData(spark, data_dir)
     dv = v.doc_vectors
-    pairs = tile_within(dv.withColumnRenamed("id", "query_id"), dv, max_score, v.settings.vector_dim)
+    pairs = tile_within(dv.withColumnRenamed("id", "query_id"), dv, max_score)
     pairs = pairs.where(F.col("query_id") < F.col("id")).select(
         F.col("query_id").alias("id_a"), F.col("id").alias("id_b"), "score")
     digest = v.documents.select("id", F.sha2("content", 256).alias("h"))
@@ -353,12 +363,12 @@ def context_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.length("context")).cast("int").alias("max_chars"))
 
 
-def _routes(v: VenueData) -> DataFrame:
+def _routes(v: VenueData) -> tuple[DataFrame, DataFrame]:
     q = v.questions
     ok = q.where(F.col("embedding").isNotNull()).select(
         "query_id", "question", "embedding",
         S.screen_columns("question", v.settings)["status"].alias("status")).where(F.col("status") == "ok")
-    hits = P.adaptive_hits(ok, v.doc_vectors, v.settings, relax=True)
+    hits = materialize(P.adaptive_hits(ok, v.doc_vectors, v.settings, relax=True))
     counts = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_hits"))
     screened = ok.select("query_id", S.screen_columns("question", v.settings)["injection"].alias("injection"),
                          S.screen_columns("question", v.settings)["in_domain"].alias("in_domain"))
@@ -373,7 +383,6 @@ def route_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     v = VenueData(spark, data_dir)
     routes, hits = _routes(v)
-    hits = materialize(hits)
     gen = routes.where(F.col("route") == "generate").select("query_id")
     q = v.questions.join(gen, "query_id", "left_semi")
     ctx = _assemble(hits.join(gen, "query_id", "left_semi"), v.documents, q, v.settings)
@@ -435,11 +444,13 @@ def fallback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", outcome.alias("outcome")).agg(F.count(F.lit(1)).cast("long").alias("questions"))
 
 
-def answer_questions(spark: SparkSession, data_dir: str, embedder=None, generator=None) -> DataFrame:
+def answer_questions(spark: SparkSession, data_dir: str, embedder=None, generator=None,
+                     failures_path: str | None = None) -> DataFrame:
+    """Answer all questions; failed generations are kept in a table of their own."""
     v = VenueData(spark, data_dir)
     return P.answer_questions(v.questions, v.doc_vectors, v.documents,
                               embedder or default_embedder(v.settings), generator or default_generator(),
-                              v.settings)
+                              v.settings, failures_path=failures_path or work_path(spark, "generation_failures"))
 
 
 # ---------------------------------------------------------------- request logs

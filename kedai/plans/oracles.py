@@ -30,7 +30,7 @@ def _words(col: str) -> str:
 
 
 def _cut(words: str) -> str:
-    return (f"(CASE WHEN {words} <= 3 THEN least(0.65::DOUBLE, 0.3::DOUBLE + 0.35::DOUBLE) "
+    return (f"(CASE WHEN {words} IS NULL THEN NULL WHEN {words} <= 3 THEN least(0.65::DOUBLE, 0.3::DOUBLE + 0.35::DOUBLE) "
             f"WHEN {words} <= 6 THEN least(0.55::DOUBLE, 0.3::DOUBLE + 0.25::DOUBLE) "
             f"WHEN {words} <= 10 THEN least(0.45::DOUBLE, 0.3::DOUBLE + 0.15::DOUBLE) "
             f"ELSE 0.3::DOUBLE END)")
@@ -62,7 +62,7 @@ cand AS (
   FROM scored QUALIFY rank <= 15)"""
 
 _CUTS = f"""cuts AS (
-  SELECT query_id, {_cut(_words('coalesce(question, \'\')'))} AS threshold, {_domain('question')} AS in_domain
+  SELECT query_id, {_cut(_words('question'))} AS threshold, {_domain('question')} AS in_domain
   FROM qv),
 relaxed AS (
   SELECT c.query_id, c.rank, c.id, c.score,
@@ -221,7 +221,7 @@ FROM hits h JOIN clean c ON c.row_id = h.id GROUP BY h.query_id"""
 
 CONTEXT_SIZE_BY_TIER_SQL = f"""
 WITH {_CANDIDATES}, {_CUTS}, {_CONTEXT_OF.replace('HITS', 'hits')},
-words AS (SELECT query_id, {_words('coalesce(question, \'\')')} AS wc FROM qv)
+words AS (SELECT query_id, {_words('question')} AS wc FROM qv)
 SELECT CASE WHEN wc <= 3 THEN '1-3' WHEN wc <= 6 THEN '4-6' WHEN wc <= 10 THEN '7-10' ELSE '11+' END AS tier,
        count(*) AS questions, avg(n_hits)::DOUBLE AS mean_hits,
        avg(length('Informasi Relevan:' || chr(10) || chr(10) || blocks))::DOUBLE AS mean_chars,

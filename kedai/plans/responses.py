@@ -39,7 +39,7 @@ class ResponseTable:
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         rows = with_normalized_markdown(batch.select(
             "query_id", "answer_id", "attempt", "generated_at", "answer",
-            F.coalesce(F.size("sources"), F.lit(0)).cast("int").alias("n_sources"),
+            F.when(F.col("sources").isNull(), 0).otherwise(F.size("sources")).cast("int").alias("n_sources"),
             "error_kind",
         ), "answer", "answer", self.settings).select(*STORED)
         current = self.read()

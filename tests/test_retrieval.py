@@ -109,7 +109,7 @@ def test_tiled_search_is_exact(spark):
     q = _random_vectors(rng, 40, 16)
     qdf = spark.createDataFrame([(i, q[i].tolist()) for i in range(len(q))], "query_id bigint, embedding array<float>")
     ddf = spark.createDataFrame([(i, d[i].tolist()) for i in range(len(d))], "id bigint, embedding array<float>")
-    got = tile_topk(qdf, ddf, 7, 16, tile_rows=32, block_rows=8).collect()
+    got = tile_topk(qdf, ddf, 7, tile_rows=32, block_rows=8).collect()
     want = _brute(q, d, 7)
     by_q = {}
     for r in got:
@@ -138,7 +138,7 @@ def test_ivf_cells_are_a_fixed_point_and_approx_recall(spark):
         members = vecs[[i for i in range(len(d)) if assign[i] == c]]
         assert len(members) > 0
         assert np.allclose(members.mean(axis=0), cents[c], atol=1e-6)
-    exact = tile_topk(qdf, ddf, 5, 16).collect()
+    exact = tile_topk(qdf, ddf, 5).collect()
     approx = approx_topk(qdf, ddf, 5, n_cells=16, n_probe=3, dim=16).collect()
     want = {}
     for r in exact:
