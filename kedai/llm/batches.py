@@ -12,9 +12,12 @@ BATCH_BYTES = 4 << 20
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of the batches whose texts hold about ``max_bytes``; a longer text comes alone."""
+    """Consecutive slices of the batches whose texts or lists hold about ``max_bytes``; a longer one comes alone."""
     for batch in batches:
-        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        # A list's items count as eight bytes each.
+        sizes = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
+        lengths = sizes.fill_null(0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths, dtype=np.int64)
         start = 0
         while start < batch.num_rows:

@@ -28,9 +28,9 @@ from kedai.llm.packing import byte_characters
 from kedai.session import ship_package
 
 #: Words whose encodings a worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Pairs of tokens whose compatibility a worker remembers.
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 300_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _ENDLESS = 1 << 60
@@ -174,7 +174,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_c
     at = source.columns.index(ids_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, ids_col):
             ids = batch.column(at)
             ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)], dtype=np.int64)
             words = pa.LargeListArray.from_arrays(pa.array(ends), tokens.take(ids.flatten()))
