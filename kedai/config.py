@@ -81,6 +81,16 @@ API_ERROR_REPLY = "The model service returned an error. Please try again later."
 OTHER_ERROR_REPLY = "Error: the answer could not be generated."
 
 
+# Areas that the service covers, each with the lower-case names that texts use for it.
+SERVICE_AREAS: tuple[tuple[str, tuple[str, ...]], ...] = (
+    ("yogyakarta", ("yogyakarta", "jogja")),
+    ("sleman", ("sleman",)),
+    ("bantul", ("bantul",)),
+    ("kulon progo", ("kulon progo",)),
+    ("gunungkidul", ("gunungkidul",)),
+)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Limits and wording used across the jobs; every field has the service default."""
@@ -108,6 +118,7 @@ class Settings:
     quota_chain_pieces: int = 8
     time_zone: str = "UTC"
     vector_dim: int = 64
+    service_areas: tuple[tuple[str, tuple[str, ...]], ...] = SERVICE_AREAS
     corpus_columns: tuple[tuple[str, str], ...] = CORPUS_COLUMNS
     na_tokens: tuple[str, ...] = NA_TOKENS
     injection_patterns: tuple[str, ...] = INJECTION_PATTERNS
@@ -139,3 +150,9 @@ class Settings:
 
 
 DEFAULT = Settings()
+
+#: For venue files as they are delivered, whose headers differ from the table's column names.
+DELIVERED_FILES = DEFAULT.with_(corpus_columns=(
+    ("Kota", "location"), ("Akun Instagram", "source"), ("Kategori Tempat", "category"),
+    ("deskripsi", "description"), ("opini", "opinion"),
+))

@@ -31,7 +31,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -256,3 +256,41 @@ def tile_within(questions: DataFrame, docs: DataFrame, max_score: float,
     )
     pairs = blocks.join(tiles, "_t").select("qs", "ds")
     return pairs.mapInArrow(_range_scorer(float(max_score), dim), HIT_SCHEMA)
+
+
+def usable_vector(embedding, dim: int) -> Column:
+    """Whether an array has ``dim`` elements, all of them finite; false for null."""
+    finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return F.coalesce((F.size(embedding) == dim) & finite, F.lit(False))
+
+
+def label_query_vectors(vectors: DataFrame, docs: DataFrame, dim: int) -> DataFrame:
+    """Stored query vectors with the ``problem`` that keeps each from a search of ``docs``, null if there is none.
+
+    A vector can only be compared with documents of its own model (``docs.model``).
+    """
+    models = docs.select("model").where("model is not null").distinct().withColumn("known", F.lit(True))
+    problem = (
+        F.when(F.col("embedding").isNull(), "null_embedding")
+        .when(F.size("embedding") != dim, "bad_dimension")
+        .when(~usable_vector(F.col("embedding"), dim), "not_finite")
+        .when(F.col("known").isNull(), "other_model")
+    )
+    return vectors.join(models, "model", "left").withColumn("problem", problem).drop("known")
+
+
+def search_newest_vectors(labelled: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
+    """Per question, the nearest documents of its newest usable vector's model.
+
+    ``labelled``: rows of ``label_query_vectors``; ``docs``: ``id, embedding, model``.
+    Returns ``query_id, vector_id, refused, ids``: the vector used (null if none
+    is usable), how many are unusable, and the documents, nearest first.
+    """
+    usable = F.col("problem").isNull()
+    newest = F.max(F.when(usable, F.struct("embedded_at", "vector_id")))["vector_id"].alias("vector_id")
+    questions = labelled.groupBy("query_id").agg(newest, F.count_if(~usable).alias("refused"))
+    chosen = labelled.join(questions.select("vector_id"), "vector_id", "left_semi").select("query_id", "embedding", "model")
+    hits = tile_topk(chosen, docs.where("model is not null"), k, group_col="model")
+    found = hits.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("rank", "id")))["id"].alias("ids"))
+    return questions.join(found, "query_id", "left").select(
+        "query_id", "vector_id", "refused", F.coalesce("ids", F.array().cast("array<bigint>")).alias("ids"))

@@ -64,7 +64,7 @@ def answer_questions(questions: DataFrame, doc_vectors: DataFrame, documents: Da
                      embedder, generator, settings: Settings = DEFAULT,
                      index_model: str | None = None, failures_path: str | None = None) -> DataFrame:
     """One response per question: ``query_id, status, answer, sources,
-    follow_up_suggestions, fallback_type``.
+    follow_up_suggestions, fallback_type, error_kind``.
 
     Failed generations (``query_id, error_kind, attempts``) are added to the
     table at ``failures_path``, if given.
@@ -100,6 +100,7 @@ def answer_questions(questions: DataFrame, doc_vectors: DataFrame, documents: Da
         F.coalesce(F.col("sources"), F.array().cast(SOURCES_TYPE)).alias("sources"),
         F.array().cast("array<string>").alias("follow_up_suggestions"),
         F.lit(None).cast("string").alias("fallback_type"),
+        "error_kind",
     )
     fallback = routed.where(F.col("route") != "generate")
     generic = F.col("route") == "too_generic"
@@ -118,4 +119,25 @@ def answer_questions(questions: DataFrame, doc_vectors: DataFrame, documents: Da
         F.lit(None).cast("array<string>").alias("follow_up_suggestions"),
         F.lit(None).cast("string").alias("fallback_type"),
     )
-    return answered.unionByName(fallbacks).unionByName(invalid)
+    return answered.unionByName(fallbacks, allowMissingColumns=True).unionByName(invalid, allowMissingColumns=True)
+
+
+def retry_failed(attempts: DataFrame, questions: DataFrame, doc_vectors: DataFrame, documents: DataFrame,
+                 embedder, generator, settings: Settings = DEFAULT, failures_path: str | None = None) -> DataFrame:
+    """Answer again each question whose latest attempt failed.
+
+    Returns ``query_id, attempt, last_error, failures, status, answer,
+    error_kind``.  New failures (``query_id, attempt, error_kind``) are added to
+    the table at ``failures_path``, if given.
+    """
+    latest = F.max(F.struct("attempt", "generated_at", "answer_id", "error_kind"))
+    failed = attempts.groupBy("query_id").agg(latest.alias("latest"), F.count("error_kind").alias("failures")).where(
+        "latest.error_kind is not null").select(
+        "query_id", (F.col("latest.attempt") + 1).cast("int").alias("attempt"),
+        F.col("latest.error_kind").alias("last_error"), "failures")
+    again = questions.join(failed, "query_id", "left_semi")
+    replies = answer_questions(again, doc_vectors, documents, embedder, generator, settings)
+    result = failed.join(replies.select("query_id", "status", "answer", "error_kind"), "query_id")
+    if failures_path is not None:
+        result.where("error_kind is not null").select("query_id", "attempt", "error_kind").write.mode("append").parquet(failures_path)
+    return result

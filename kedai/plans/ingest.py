@@ -7,9 +7,11 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kedai.config import DEFAULT, Settings
-from kedai.operators.corpus import assign_ids, build_documents, clean_fields, select_corpus_columns
+from kedai.config import DEFAULT, DELIVERED_FILES, Settings
+from kedai.operators.corpus import assign_ids, build_documents, clean_fields, select_corpus_columns, venue_documents
 from kedai.operators.models import embed_documents, model_info
+from kedai.operators.search import usable_vector
+from kedai.sources.corpus_csv import read_corpus_csv
 from kedai.sources.index_store import IndexError_, IndexStore
 
 
@@ -65,12 +67,46 @@ def append_index(store: IndexStore, raw: DataFrame, embedder, settings: Settings
 
 def index_from_cached_vectors(rows: DataFrame, vectors: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Index rows from records and stored vectors, without calling a model (id = row_id)."""
-    from kedai.operators.corpus import venue_documents
-
     stored = vectors.where(F.col("embedding").isNotNull()).select(F.col("row_id").alias("id"), "embedding")
     return venue_documents(rows, settings).join(stored, "id").select("id", "content", "metadata", "embedding")
 
 
+def refresh_index(store: IndexStore, rows: DataFrame, vectors: DataFrame, embedder, refreshed_path: str,
+                  settings: Settings = DEFAULT) -> DataFrame:
+    """Publish an index of the current records, embedding only those without a current vector.
+
+    A stored vector (``row_id, embedding, embedded_at``) is current if it is
+    usable and no older than the record's delivery.  The result, ``id, content,
+    metadata, embedding, reused, embedded_at``, is written to ``refreshed_path``
+    before it is published; ``refreshed_vectors`` turns it into the stored
+    vectors of the next refresh.  If a model call fails, the old index stays.
+    """
+    name, _ = model_info(embedder)
+    delivered = rows.select(F.col("row_id").alias("id"), "delivered_at")
+    stored = vectors.where(usable_vector(F.col("embedding"), settings.vector_dim)).select(
+        F.col("row_id").alias("id"), "embedding", "embedded_at")
+    current = stored.join(delivered, "id").where("embedded_at >= delivered_at").select("id", "embedding", "embedded_at")
+    documents = venue_documents(rows, settings)
+    kept = documents.join(current, "id").withColumn("reused", F.lit(True))
+    fresh = embed_documents(documents.join(current.select("id"), "id", "left_anti"), embedder, settings)
+    # A delivery dated ahead of this machine's clock must not make its new vector look old.
+    dated = fresh.join(delivered, "id").withColumn(
+        "embedded_at", F.greatest(F.current_timestamp(), "delivered_at")).drop("delivered_at").withColumn("reused", F.lit(False))
+    kept.unionByName(dated).write.mode("errorifexists").parquet(refreshed_path)
+    result = store.spark.read.parquet(refreshed_path)
+    store.publish(result, name, settings.vector_dim)
+    return result
+
+
+def refreshed_vectors(refreshed: DataFrame) -> DataFrame:
+    return refreshed.select(F.col("id").alias("row_id"), "embedding", "embedded_at")
+
+
+def ingest_delivered_files(store: IndexStore, path: str, embedder, settings: Settings = DELIVERED_FILES) -> DataFrame:
+    """Build and publish the index from venue CSV files with the headers they are delivered with."""
+    return rebuild_index(store, read_corpus_csv(store.spark, path), embedder, settings)
+
+
 def index_count(index: DataFrame | None) -> DataFrame:
     """``doc_count, ready`` for an index frame, or for a missing index."""
     if index is None:

@@ -23,12 +23,12 @@ from kedai.operators import retrieval as RT
 from kedai.operators import screening as S
 from kedai.operators import usage as U
 from kedai.operators.context import assemble_context as _assemble, collect_sources as _collect
-from kedai.operators.ivf import approx_topk as _approx, fit_ivf_cells as _fit_cells
+from kedai.operators.ivf import CellIndex, approx_topk as _approx, fit_ivf_cells as _fit_cells
 from kedai.operators.models import (
     complete_prompts as _complete, embed_passages as _embed_passages,
     embed_queries as _embed_queries, generate_answers as _generate, materialize, model_info,
 )
-from kedai.operators.search import tile_within
+from kedai.operators.search import label_query_vectors, search_newest_vectors, tile_within, usable_vector
 from kedai.plans import answering as P
 from kedai.plans import ingest as I
 from kedai.plans.common import VenueData
@@ -191,6 +191,15 @@ def question_embedding_backfill(spark: SparkSession, data_dir: str, embedder=Non
         F.col("embedding").isNull().alias("filled")))
 
 
+def refresh_index(spark: SparkSession, data_dir: str, embedder=None, index_path: str | None = None) -> DataFrame:
+    """Bring the index up to date, sending only records without a current vector to the model."""
+    v = VenueData(spark, data_dir)
+    store = IndexStore(spark, index_path or work_path(spark, "index"))
+    done = I.refresh_index(store, v.rows, v.vectors, embedder or default_embedder(v.settings),
+                           work_path(spark, "refreshed"), v.settings)
+    return done.select("id", "content", "metadata", "embedding", "reused")
+
+
 # ---------------------------------------------------------------- questions
 
 def validate_questions(spark: SparkSession, data_dir: str, max_length: int | None = None,
@@ -240,6 +249,27 @@ def approx_topk(spark: SparkSession, data_dir: str, k: int = 5, n_cells: int = 6
     return _approx(v.query_vectors, v.doc_vectors, k, n_cells, n_probe, v.settings.vector_dim)
 
 
+def ivf_index_reuse(spark: SparkSession, data_dir: str, k: int = 5, index_path: str | None = None) -> DataFrame:
+    """Search through a stored cell index; it is fitted first only if there is none at ``index_path``."""
+    v = VenueData(spark, data_dir)
+    index = CellIndex(spark, index_path or work_path(spark, "cell_index"))
+    if not index.exists():
+        index.fit(v.doc_vectors, dim=v.settings.vector_dim)
+    return index.search(v.query_vectors, v.doc_vectors, k)
+
+
+def search_stored_vectors(spark: SparkSession, data_dir: str, k: int = 5, quarantine_path: str | None = None) -> DataFrame:
+    """Search with each question's newest stored vector; unusable vectors go to a quarantine table."""
+    v = VenueData(spark, data_dir)
+    dim = v.settings.vector_dim
+    docs = v.vectors.where(usable_vector(F.col("embedding"), dim)).join(v.rows.select("row_id"), "row_id", "left_semi") \
+        .select(F.col("row_id").alias("id"), "embedding", "model")
+    labelled = materialize(label_query_vectors(tables.read_table(spark, data_dir, tables.QUESTION_VECTORS), docs, dim))
+    labelled.where("problem is not null").write.mode("errorifexists").parquet(
+        quarantine_path or work_path(spark, "refused_vectors"))
+    return search_newest_vectors(labelled, docs, k)
+
+
 def fit_ivf_cells(spark: SparkSession, data_dir: str, n_cells: int = 64) -> DataFrame:
     v = VenueData(spark, data_dir)
     cells, _ = _fit_cells(v.doc_vectors, n_cells, v.settings.vector_dim)
@@ -448,9 +478,36 @@ def answer_questions(spark: SparkSession, data_dir: str, embedder=None, generato
                      failures_path: str | None = None) -> DataFrame:
     """Answer all questions; failed generations are kept in a table of their own."""
     v = VenueData(spark, data_dir)
-    return P.answer_questions(v.questions, v.doc_vectors, v.documents,
+    done = P.answer_questions(v.questions, v.doc_vectors, v.documents,
                               embedder or default_embedder(v.settings), generator or default_generator(),
                               v.settings, failures_path=failures_path or work_path(spark, "generation_failures"))
+    return done.drop("error_kind")
+
+
+def retry_failed_answers(spark: SparkSession, data_dir: str, embedder=None, generator=None,
+                         failures_path: str | None = None) -> DataFrame:
+    """Answer again every question whose latest attempt failed; new failures are kept in a table of their own."""
+    v = VenueData(spark, data_dir)
+    return P.retry_failed(v.answers, v.questions, v.doc_vectors, v.documents,
+                          embedder or default_embedder(v.settings), generator or default_generator(),
+                          v.settings, failures_path or work_path(spark, "retry_failures"))
+
+
+def reuse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = VenueData(spark, data_dir)
+    return A.reuse_answers(v.requests, v.questions, v.answers)
+
+
+def answer_quality_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = VenueData(spark, data_dir)
+    citations = tables.read_table(spark, data_dir, tables.ANSWER_CITATIONS)
+    return R.complete_answers_by_tier(v.answers, citations, v.questions, _relaxed_hits(v))
+
+
+def asked_area_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    v = VenueData(spark, data_dir)
+    venues = C.clean_text(v.rows, v.settings).select(F.col("row_id").alias("id"), "location")
+    return R.asked_areas(v.questions, venues, _relaxed_hits(v), v.settings)
 
 
 # ---------------------------------------------------------------- request logs

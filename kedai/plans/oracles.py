@@ -338,7 +338,67 @@ DAILY_DISTINCT_CLIENTS_SQL = f"""
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT {_CLIENT}) AS clients_est
 FROM chat_requests GROUP BY day"""
 
+_USABLE = "coalesce(len({0}) = 64 AND len(list_filter({0}, lambda x: isfinite(x))) = 64, false)"
+
+STORED_VECTOR_SEARCH_SQL = f"""
+WITH docs AS (
+  SELECT row_id AS id, embedding, model FROM venue_vectors
+  WHERE {_USABLE.format('embedding')} AND row_id IN (SELECT row_id FROM venue_rows)),
+v AS (
+  SELECT query_id, vector_id, model, embedding, embedded_at,
+         {_USABLE.format('embedding')} AND coalesce(model IN (SELECT model FROM docs WHERE model IS NOT NULL), false) AS ok
+  FROM question_vectors),
+q AS (SELECT * FROM v WHERE ok QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY embedded_at DESC, vector_id DESC) = 1),
+near AS (
+  SELECT q.query_id, d.id, row_number() OVER (PARTITION BY q.query_id ORDER BY {_SQ_DIST}, d.id) AS rank
+  FROM q JOIN docs d USING (model) QUALIFY rank <= 5),
+ids AS (SELECT query_id, list(id ORDER BY rank) AS ids FROM near GROUP BY query_id)
+SELECT v.query_id, any_value(q.vector_id) AS vector_id, count(*) FILTER (WHERE NOT v.ok) AS refused,
+       coalesce(any_value(ids.ids), []) AS ids
+FROM v LEFT JOIN q USING (query_id) LEFT JOIN ids USING (query_id) GROUP BY v.query_id"""
+
+_ASKED = f"trim(regexp_replace(lower(question), '{_WS}+', ' ', 'g'), ' ')"
+
+REUSED_ANSWERS_SQL = f"""
+WITH known AS (
+  SELECT {_ASKED} AS asked, answer_id, generated_at, answer
+  FROM draft_answers JOIN asked_questions USING (query_id) WHERE error_kind IS NULL),
+wanted AS (
+  SELECT DISTINCT request_id, ts, {_ASKED} AS asked FROM chat_requests WHERE {_ASKED} <> '')
+SELECT request_id, answer_id, generated_at, answer
+FROM wanted w LEFT JOIN known k ON k.asked = w.asked AND k.generated_at <= w.ts
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY generated_at DESC NULLS LAST, answer_id DESC) = 1"""
+
+COMPLETE_ANSWERS_BY_TIER_SQL = f"""
+WITH {_CANDIDATES}, {_CUTS},
+per_answer AS (
+  SELECT a.answer_id, any_value({_words('q.question')}) AS words,
+         bool_and(EXISTS (SELECT 1 FROM answer_citations c WHERE c.answer_id = a.answer_id AND c.row_id = h.id)) AS complete
+  FROM draft_answers a JOIN asked_questions q USING (query_id) JOIN hits h USING (query_id)
+  WHERE a.error_kind IS NULL AND {_trim_ws('q.question')} <> '' GROUP BY a.answer_id)
+SELECT CASE WHEN words <= 3 THEN '1-3' WHEN words <= 6 THEN '4-6' WHEN words <= 10 THEN '7-10' ELSE '11+' END AS tier,
+       count(*) AS answers, count(*) FILTER (WHERE complete) AS complete, avg(complete::INTEGER)::DOUBLE AS share
+FROM per_answer GROUP BY tier"""
+
+ASKED_AREAS_SQL = f"""
+WITH {_CANDIDATES}, {_CUTS}, {_CLEAN_VENUES},
+names(area, name) AS (VALUES ('yogyakarta', 'yogyakarta'), ('yogyakarta', 'jogja'), ('sleman', 'sleman'), ('bantul', 'bantul'),
+                             ('kulon progo', 'kulon progo'), ('gunungkidul', 'gunungkidul')),
+places AS (SELECT DISTINCT area, row_id FROM clean JOIN names ON contains(lower(location), name)),
+asked AS (SELECT DISTINCT area, query_id FROM asked_questions JOIN names ON contains(lower(question), name))
+SELECT area, (SELECT count(*) FROM places p WHERE p.area = n.area) AS venues,
+       (SELECT count(*) FROM asked a WHERE a.area = n.area) AS questions,
+       (SELECT count(DISTINCT h.query_id) FROM hits h JOIN asked a USING (query_id) WHERE a.area = n.area) AS answered,
+       (SELECT count(*) FROM hits h JOIN asked a USING (query_id) WHERE a.area = n.area) AS hits,
+       (SELECT count(*) FROM hits h JOIN asked a USING (query_id) JOIN places p ON p.row_id = h.id AND p.area = a.area
+        WHERE a.area = n.area) AS local_hits
+FROM (SELECT DISTINCT area FROM names) n"""
+
 ORACLE_SQL: dict[str, str] = {
+    "search_stored_vectors": STORED_VECTOR_SEARCH_SQL,
+    "reuse_answers": REUSED_ANSWERS_SQL,
+    "answer_quality_by_tier": COMPLETE_ANSWERS_BY_TIER_SQL,
+    "asked_area_report": ASKED_AREAS_SQL,
     "select_corpus_columns": SELECTED_CORPUS_COLUMNS_SQL,
     "clean_text": CLEANED_VENUE_FIELDS_SQL,
     "assign_ids": DELIVERY_ORDER_IDS_SQL,

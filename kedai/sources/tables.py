@@ -15,6 +15,8 @@ VENUE_VECTORS = "venue_vectors"
 ASKED_QUESTIONS = "asked_questions"
 DRAFT_ANSWERS = "draft_answers"
 CHAT_REQUESTS = "chat_requests"
+QUESTION_VECTORS = "question_vectors"
+ANSWER_CITATIONS = "answer_citations"
 
 
 def table_path(data_dir: str, name: str) -> str:

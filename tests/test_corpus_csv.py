@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 
-from kedai.config import DEFAULT
-from kedai.operators.corpus import assign_ids, clean_fields, select_corpus_columns
-from kedai.sources.corpus_csv import read_corpus_csv
+import pytest
 
-CSV_COLUMNS = (("Kota", "location"), ("Akun Instagram", "source"), ("Kategori Tempat", "category"),
-               ("deskripsi", "description"), ("opini", "opinion"))
+from kedai.config import DELIVERED_FILES
+from kedai.models.embedders import HashingEmbedder
+from kedai.operators.corpus import MissingColumnsError, assign_ids, clean_fields, select_corpus_columns
+from kedai.plans.ingest import ingest_delivered_files
+from kedai.sources.corpus_csv import read_corpus_csv
+from kedai.sources.index_store import IndexStore
 
 
 def test_csv_round_trip(spark, scratch):
@@ -21,7 +23,7 @@ def test_csv_round_trip(spark, scratch):
         fh.write('Sleman,@a,Cafe,"line one\nline two","said ""good"", twice",08-22\n')
         fh.write('Bantul,NA,Cafe,quiet  place,,09-21\n')
         fh.write('Sleman,@a,Cafe,"line one\nline two","said ""good"", twice",08-22\n')
-    settings = DEFAULT.with_(corpus_columns=CSV_COLUMNS)
+    settings = DELIVERED_FILES
     raw = read_corpus_csv(spark, path)
     fields = select_corpus_columns(raw, settings, keep=("src_file", "src_line"))
     rows = clean_fields(assign_ids(fields, tie_col="src_line"), settings).orderBy("id").collect()
@@ -34,7 +36,32 @@ def test_csv_round_trip(spark, scratch):
 
 
 def test_missing_file_is_an_error(spark, scratch):
-    import pytest
-
     with pytest.raises(FileNotFoundError):
         read_corpus_csv(spark, os.path.join(scratch, "absent.csv"))
+
+
+def _write(folder, name, text):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+        file.write(text)
+
+
+def test_files_with_other_column_orders_make_one_index(spark, scratch):
+    # Made-up records.
+    folder = os.path.join(scratch, "delivered files")
+    _write(folder, "b 2.csv", "opini,deskripsi,Kategori Tempat,Akun Instagram,Kota\nloud,big,Bar,@b,Bantul\n,,,,\n")
+    _write(folder, "a+1.csv", "Kota,Akun Instagram,Kategori Tempat,deskripsi,opini,jam_buka\nSleman,@a,Cafe,small,quiet,08-22\n")
+    store = IndexStore(spark, os.path.join(scratch, "index"))
+    rows = ingest_delivered_files(store, folder, HashingEmbedder(dim=16)).orderBy("id").collect()
+    places = [(r["id"], r["metadata"]["location"], r["metadata"]["source"], r["metadata"]["category"]) for r in rows]
+    assert places == [(1, "Sleman", "@a", "Cafe"), (2, "Bantul", "@b", "Bar"), (3, "", "", "")]
+    assert "quiet" in rows[0]["content"] and "loud" in rows[1]["content"]
+    assert {len(r["embedding"]) for r in rows} == {16}
+    assert store.info()["dim"] == 16
+
+
+def test_missing_header_is_named(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    _write(folder, "a.csv", "Kota,Kategori Tempat,deskripsi,opini\nSleman,Cafe,small,quiet\n")
+    with pytest.raises(MissingColumnsError, match="Akun Instagram.*Kategori Tempat"):
+        ingest_delivered_files(IndexStore(spark, os.path.join(scratch, "index")), folder, HashingEmbedder(dim=16))

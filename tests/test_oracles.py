@@ -16,7 +16,7 @@ from kedai.plans.oracles import ORACLE_SQL
 
 from compare import diff, duck_rows, spark_rows
 
-TABLES = ("venue_rows", "venue_vectors", "asked_questions", "draft_answers", "chat_requests")
+TABLES = ("venue_rows", "venue_vectors", "asked_questions", "draft_answers", "chat_requests", "question_vectors", "answer_citations")
 
 
 def _folder(data_root: str, name: str) -> str:
