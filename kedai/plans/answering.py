@@ -42,7 +42,7 @@ def adaptive_hits(questions: DataFrame, doc_vectors: DataFrame, settings: Settin
 
     k = settings.top_k
     qv = questions.where(F.col("embedding").isNotNull())
-    cand = similarity_topk(qv.select("query_id", "embedding"), doc_vectors, settings.threshold_fetch_factor * k, settings)
+    cand = similarity_topk(qv.select("query_id", "embedding"), doc_vectors, k, settings)
     cuts = qv.select("query_id", threshold_for_words(word_count("question"), settings).alias("threshold"),
                      domain_flag("question", settings).alias("in_domain")) \
         .withColumn("relaxed", relaxed_cut("threshold", settings))

@@ -278,7 +278,7 @@ def fit_ivf_cells(spark: SparkSession, data_dir: str, n_cells: int = 64) -> Data
 
 def threshold_retrieve(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
     v = VenueData(spark, data_dir)
-    return RT.threshold_retrieve(v.candidates(v.fetch_depth()), threshold, v.settings.top_k, settings=v.settings)
+    return RT.threshold_retrieve(v.candidates(v.settings.top_k), threshold, v.settings.top_k, settings=v.settings)
 
 
 def retrieval_diagnostics(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
