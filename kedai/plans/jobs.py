@@ -123,9 +123,11 @@ def index_count(spark: SparkSession, data_dir: str, embedder=None) -> DataFrame:
 def index_from_cached_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     v = VenueData(spark, data_dir)
     rows = I.index_from_cached_vectors(v.rows, v.vectors, v.settings)
-    model = v.vectors.where(F.col("embedding").isNotNull()).select("model").limit(1).collect()
+    models = [row[0] for row in v.vectors.where(F.col("embedding").isNotNull()).select("model").distinct().limit(2).collect()]
     store = IndexStore(spark, work_path(spark, "index"))
-    return store.publish(rows, model[0][0] if model else "unknown", v.settings.vector_dim)
+    # No embedder has the name of a mixed index, so none can be taken for its only model.
+    name = "unknown" if not models else models[0] if len(models) == 1 else "mixed"
+    return store.publish(rows, name, v.settings.vector_dim)
 
 
 def validate_vectors(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
