@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,100 +42,171 @@ BLOCKS = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose text no reader sees.
+UNSEEN = frozenset("head title script style noscript template svg".split())
+#: Elements whose lines stand side by side in the page's layout.
+HOLDERS = frozenset(("div", "td", "th"))
+#: Elements that tags inside of them do not end, unless it is their own end tag or that of a table around them.
+SCOPES = MAIN | frozenset("table caption td th button object template noscript svg".split())
+_TABLE = MAIN | {"table"}
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+#: Elements that part a page even if they hold few lines.
+PARTING = frozenset(("nav", "header", "footer"))
+#: A silent line parts the texts around it like so many characters at most.
+SILENCE = 20
+
+
+class _Line(NamedTuple):
+    text: str
+    #: Length of the text, or 0 if the line is silent.
+    length: int
+    #: How much it parts the texts around it.
+    silence: int
+    #: Whether the line is inside a main element.
+    inside: bool
+    #: Number of the innermost holder around the line.
+    holder: int
 
 
 class _Lines(HTMLParser):
-    """Collects (text, length outside links, whether it is inside a main element) of every audible line."""
+    """Collects the lines of a page; two tags that meet make none."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[_Line] = []
         self._text: list[str] = []
-        self._linked = 0
-        self._silent: list[str] = []
-        self._main = self._links = 0
+        self._linked = self._main = self._links = self._count = 0
+        #: Open elements, where each tag occurs among them, and the numbers of the holders.
+        self._open: list[str] = []
+        self._places: dict[str, list[int]] = {}
+        self._holders = [0]
+        #: Place of the outermost silent element.
+        self._silent: int | None = None
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
-        # A line that is mostly links belongs to a menu, unless the article has it.
-        own = len(text) if self._main or 2 * self._linked < len(text) else 0
-        self.lines.append((text, own, self._main > 0))
+        if text:
+            # A line that is mostly links belongs to a menu, unless the article has it.
+            self._add(text, len(text) if self._main or 2 * self._linked < len(text) else 0)
         self._text, self._linked = [], 0
 
+    def _add(self, text: str, length: int) -> None:
+        self.lines.append(_Line(text, length, 0 if length else min(len(text), SILENCE), self._main > 0, self._holders[-1]))
+
+    def _last(self, tags: Iterable[str]) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=-1)
+
+    def _begin(self, tag: str) -> None:
+        self._places.setdefault(tag, []).append(len(self._open))
+        self._open.append(tag)
+        self._main += tag in MAIN
+        if tag in HOLDERS:
+            self._count += 1
+            self._holders.append(self._count)
+
+    def _end(self, place: int) -> None:
+        """End the element at this place and all elements in it."""
+        while len(self._open) > place:
+            tag = self._open.pop()
+            self._places[tag].pop()
+            self._main -= tag in MAIN
+            if tag in HOLDERS:
+                self._holders.pop()
+        if self._silent is not None and self._silent >= place:
+            self._silent = None
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
-        if tag == "br" and not self._silent:
+        if tag == "br" and self._silent is None:
             self._text.append(" ")
-        if tag in VOID:
+        if tag in VOID or tag in ("html", "body"):
             return
         if tag in MAIN:
             # An element before the article that was never closed does not hide it.
-            self._silent.clear()
-            self._main += 1
-        elif self._silent:
-            if tag == self._silent[-1]:
-                self._silent.append(tag)
-        elif self._is_silent(tag, attrs):
-            self._silent.append(tag)
-        elif tag == "a":
-            self._links += 1
+            self._silent = None
+        elif self._silent is None:
+            if self._is_silent(tag, attrs):
+                self._silent = len(self._open)
+                if tag in PARTING:
+                    self.lines += [_Line("", 0, SILENCE, self._main > 0, self._holders[-1])] * WINDOW
+            elif tag == "a":
+                self._links += 1
+        if self._silent is not None or tag in BLOCKS:
+            self._begin(tag)
 
     def _is_silent(self, tag, attrs) -> bool:
         if tag in SILENT:
             return not (tag == "header" and self._main)
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        return tag != "body" and any(n in SILENT_NAMES for name in names.split() for n in (name, *name.replace("_", "-").split("-")[:1]))
+        return any(n in SILENT_NAMES for name in names.split() for n in (name, *name.replace("_", "-").split("-")[:1]))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
-        if self._silent:
-            if tag == self._silent[-1]:
-                self._silent.pop()
-            elif tag in MAIN:
-                self._silent.clear()
-        elif tag == "a":
+        if tag == "a" and self._silent is None:
             self._links = max(0, self._links - 1)
         if tag in MAIN:
-            self._main = max(0, self._main - 1)
+            self._silent = None
+        shields = () if tag in MAIN else _TABLE if tag in _TABLE_PARTS else SCOPES
+        place = self._last((tag,))
+        if place > self._last(s for s in shields if s != tag):
+            self._end(place)
 
     def handle_data(self, data):
-        if not self._silent:
+        if self._silent is None:
             self._text.append(data)
             if self._links:
                 self._linked += len(data.strip())
-        elif not self._text and data.strip():
+        elif not self._text and not UNSEEN & {self._open[self._silent], self._open[-1]} and data.strip():
             # Hidden text still takes its place in the distribution.
-            self.lines.append(("", 0, self._main > 0))
+            self._add(data.strip(), 0)
+
+
+def _main_stretch(lines: list[_Line]) -> tuple[int, int]:
+    """First and last line of the main text.
+
+    It has the stretch with most text, and on both sides further stretches that
+    are longer than the silence before them or stand in the same element.
+    """
+    lengths = np.array([line.length for line in lines], np.int64)
+    silence = np.array([line.silence for line in lines], np.int64)
+    heard = np.flatnonzero(lengths)
+    # A window without text lies between two stretches.
+    stretches = np.split(heard, np.flatnonzero(np.diff(heard) > WINDOW) + 1)
+    most = int(np.argmax([lengths[s].sum() for s in stretches]))
+    holders = {lines[i].holder for i in stretches[most]}
+    gain = np.concatenate([[0], np.cumsum(lengths - silence)])
+    start, end = int(stretches[most][0]), int(stretches[most][-1])
+    for stretch in stretches[most + 1 :]:
+        own = {lines[i].holder for i in stretch}
+        if gain[stretch[-1] + 1] > gain[end + 1] or own & holders:
+            end = int(stretch[-1])
+            holders |= own
+    for stretch in reversed(stretches[:most]):
+        own = {lines[i].holder for i in stretch}
+        if gain[start] > gain[stretch[0]] or own & holders:
+            start = int(stretch[0])
+            holders |= own
+    return start, end
 
 
 def main_text(html: str) -> str:
     """The page's main text: its blocks joined by line feeds; empty if there is none.
 
-    If a page marks an article or main element, lines outside of it are silent
-    and all text between the first surge and the last dive counts.  Otherwise
-    the stretch with most text does.
+    If a page marks an article or main element, all text in it counts and none
+    outside of it.  Otherwise the stretch with most text does, with the
+    stretches that belong to the same text.
     """
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    marked = any(length and inside for _, length, inside in parser.lines)
-    # Empty lines between two tags say nothing about the distance between texts.
-    lines = [(text, length if inside or not marked else 0) for text, length, inside in parser.lines if text or not length and not inside]
-    lengths = np.array([length for _, length in lines], np.int64)
-    if not lengths.any():
-        return ""
-    sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[: len(lengths)]
-    heard = np.concatenate([[False], sums > 0, [False]])
-    surges, dives = np.flatnonzero(heard[1:] & ~heard[:-1]), np.flatnonzero(~heard[1:] & heard[:-1])
-    if marked:
-        start, end = surges[0], dives[-1]
-    else:
-        most = int(np.argmax([lengths[a:b].sum() for a, b in zip(surges, dives)]))
-        start, end = surges[most], dives[most]
-    return "\n".join(text for text, length in lines[start:end] if length)
+    lines = [line for line in parser.lines if line.length and line.inside]
+    if not lines and any(line.length for line in parser.lines):
+        start, end = _main_stretch(parser.lines)
+        lines = parser.lines[start : end + 1]
+    return "\n".join(line.text for line in lines if line.length)
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -22,6 +22,18 @@ def test_without_an_article_the_stretch_with_most_text_counts():
     )
 
 
+def test_without_an_article_all_parts_of_the_text_stay():
+    around = "<div id=page><div>Site name</div>" + MENU + "{}<div><a href='/x'>Imprint</a></div></div><footer>2024</footer>"
+    sections = "<div><section><h2>One</h2><p>First part.</p></section><section><h2>Two</h2><p>Second part.</p></section></div>"
+    assert main_text(around.format(sections)) == "One\nFirst part.\nTwo\nSecond part."
+    nested = "".join(f"<div><div><p>Wrapped paragraph {i}.</p></div></div>" for i in range(4))
+    assert main_text(around.format(nested)) == "\n".join(f"Wrapped paragraph {i}." for i in range(4))
+    advert = "<div class='ad'><b>Buy</b><i>it</i><p>now</p><p>here</p></div><script>show()</script>"
+    assert main_text(around.format(f"<div><p>Before the advert.</p>{advert}<p>End.</p></div>")) == "Before the advert.\nEnd."
+    parts = f"<div><p>Before the advert.</p></div>{advert}<div><p>A part after the advert.</p>{advert}<p>End.</p></div>"
+    assert main_text(around.format(parts)) == "Before the advert.\nA part after the advert.\nEnd."
+
+
 def test_broken_markup_hides_no_article():
     assert main_text("<div class='ad'>x<article><p>Text</article></div><footer>y") == "Text"
     assert main_text("plain < text &am &#x41;") == "plain < text &am A"
