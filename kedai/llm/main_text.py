@@ -50,6 +50,18 @@ HOLDERS = frozenset(("div", "td", "th"))
 SCOPES = MAIN | frozenset("table caption td th button object template noscript svg".split())
 _TABLE = MAIN | {"table"}
 _TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+#: For a start tag, the open elements that it ends although their end tags are left out, and the elements that shield them.
+IMPLIED_ENDS = {tag: [(("p", "head"), SCOPES)] for tag in BLOCKS - _TABLE_PARTS - {"html", "legend", "option"} | {"dialog"}}
+for _tags, _ended, _shields in (
+    ("li", "li", SCOPES | {"ul", "ol", "menu"}),
+    ("dt dd", "dt dd", SCOPES | {"dl"}),
+    ("td th", "td th caption", _TABLE | {"tr"}),
+    ("tr", "tr td th caption", _TABLE),
+    ("tbody thead tfoot", "tbody thead tfoot tr td th caption", _TABLE),
+    ("option optgroup", "option", SCOPES | {"select"}),
+):
+    for _tag in _tags.split():
+        IMPLIED_ENDS.setdefault(_tag, []).append((tuple(_ended.split()), _shields))
 #: Elements that part a page even if they hold few lines.
 PARTING = frozenset(("nav", "header", "footer"))
 #: A silent line parts the texts around it like so many characters at most.
@@ -118,6 +130,13 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
+        for ended, shields in IMPLIED_ENDS.get(tag, ()):
+            places = [self._places[e][-1] for e in ended if self._places.get(e)]
+            if places:
+                shield = self._last(shields.difference(ended))
+                places = [place for place in places if place > shield]
+                if places:
+                    self._end(min(places))
         if tag == "br" and self._silent is None:
             self._text.append(" ")
         if tag in VOID or tag in ("html", "body"):

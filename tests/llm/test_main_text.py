@@ -34,6 +34,16 @@ def test_without_an_article_all_parts_of_the_text_stay():
     assert main_text(around.format(parts)) == "Before the advert.\nA part after the advert.\nEnd."
 
 
+def test_left_out_end_tags_end_silent_elements():
+    assert main_text("<article><p class='ad'>Buy<p>First<p>Second</article>") == "First\nSecond"
+    assert main_text("<p class='ad'>Buy<h2>Title</h2><p>First<p>Second") == "Title\nFirst\nSecond"
+    assert main_text("<ul><li class='ad'>Buy<ul><li>more</ul><li>First<li class='ad'>Buy</ul><p>Second") == "First\nSecond"
+    assert main_text("<dl><dt class='ad'>Buy<dd>First</dl><table><tr><td class='ad'>Buy<td>Second<tr class='ad'><td>Buy<tr><td>Third</table>") == (
+        "First\nSecond\nThird"
+    )
+    assert main_text("<head><title>T</title><body><div class='ad'><p>Buy<p>now</div><p>First") == "First"
+
+
 def test_broken_markup_hides_no_article():
     assert main_text("<div class='ad'>x<article><p>Text</article></div><footer>y") == "Text"
     assert main_text("plain < text &am &#x41;") == "plain < text &am A"
