@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 from kedai.llm.batches import by_size, texts
 from kedai.session import ship_package
 
+_GPL = r"(?:.* )?(?:under|of) the gnu general public license(?: as published by the free software foundation)?(?: either)? version "
+_GPL_END = r"(?: of the license)?(?: as published by the free software foundation)?"
+_CC = r"(?:.* )?(?:under (?:a |the )?|of this )"
+_CC_END = r"(?: \d\.\d)?(?: international)?(?: public)?(?: license)?(?: public license)?"
+
 #: Identifier and pattern of licence sentences, which are in lower case without punctuation but for dots in numbers.
 SENTENCES: tuple[tuple[str, str], ...] = (
     ("SpdxTag", r"spdx license identifier .+"),
@@ -26,21 +31,22 @@ SENTENCES: tuple[tuple[str, str], ...] = (
     ("MitGrant", r"permission is hereby granted free of charge to any person obtaining a copy of this software.*"),
     ("MitNotice", r"the above copyright notice and this permission notice shall be included in all copies.*"),
     ("MitWarranty", r"the software is provided as is without warranty of any kind.*"),
-    ("IscGrant", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*"),
+    ("IscGrant", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted.*"),
     ("ApacheRef2", r"(?:.* )?under the apache license version 2(?:\.0)?(?: the license)?"),
     ("BsdGrant", r"redistribution and use in source and binary forms with or without modification are permitted.*"),
     ("BsdSource", r"(?:1 )?redistributions of source code must retain the above copyright notice.*"),
     ("BsdBinary", r"(?:2 )?redistributions in binary form must reproduce the above copyright notice.*"),
     ("BsdEndorse", r"(?:3 )?neither the name of .* may be used to endorse or promote products.*"),
-    ("GplRef2", r"(?:.* )?(?:under|of) the gnu general public license(?: as published by the free software foundation)? version 2(?:\.0)?"),
-    ("GplRef3", r"(?:.* )?(?:under|of) the gnu general public license(?: as published by the free software foundation)? version 3(?:\.0)?"),
+    ("GplRef2", _GPL + r"2(?:\.0)?" + _GPL_END),
+    ("GplRef3", _GPL + r"3(?:\.0)?" + _GPL_END),
     ("OrLater", r"(?:or )?(?:at your option )?any later version"),
     ("LgplRef", r"(?:.* )?(?:under|of) the gnu (?:lesser|library) general public license.*"),
-    ("AgplRef", r"(?:.* )?(?:under|of) the gnu affero general public license.*"),
+    # The GPL's own text names the Affero licence in its terms on combined works.
+    ("AgplRef", r"(?!.*(?:link or combine any covered work|special requirements of) )(?:.* )?(?:under|of) the gnu affero general public license.*"),
     ("MplRef2", r"(?:.* )?(?:subject to the terms of|under) the mozilla public license (?:v|version )?\.? ?2\.0"),
-    ("CcByNcRef", r"(?:.* )?under (?:a |the )?(?:cc by nc|creative commons attribution noncommercial)(?: \d\.\d)?(?: international)?(?: license)?"),
-    ("CcBySaRef", r"(?:.* )?under (?:a |the )?(?:cc by sa|creative commons attribution sharealike)(?: \d\.\d)?(?: international)?(?: license)?"),
-    ("CcByRef", r"(?:.* )?under (?:a |the )?(?:cc by|creative commons attribution)(?: \d\.\d)?(?: international)?(?: license)?"),
+    ("CcByNcRef", _CC + r"(?:cc by nc|creative commons attribution noncommercial)" + _CC_END),
+    ("CcBySaRef", _CC + r"(?:cc by sa|creative commons attribution sharealike)" + _CC_END),
+    ("CcByRef", _CC + r"(?:cc by|creative commons attribution)" + _CC_END),
     ("PublicDomain", r"this is free and unencumbered software released into the public domain"),
     ("AllRights", r"(?:.* )?all rights reserved"),
 )
@@ -70,7 +76,15 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 
 #: Every known sentence has one of these; other sentences need no closer look.
 _HINT = re.compile(r"licen[sc]e|permission|redistribution|warranty|copyright|any later version|public domain|rights reserved|cc[ -]by|creative commons|neither the name", re.I)
-_BREAK = re.compile(r"(?<=[.!?;])\s+|:\s*\n|,?\s+(?=(?:or )?\(?at your option\)?,? any later)|\n\s*\n|\n(?=\S*\s*(?:licensed|released|this|copyright|spdx|permission|redistribution)\b)", re.I)
+#: What starts the lines of a comment.
+_MARGIN = re.compile(r"^[ \t]*(?:/?\*+|#+|//+|--|;+)(?=\s)", re.M)
+#: Where sentences end.  A line break does so only before a blank line, after a colon or before the start of a licence sentence.
+_BREAK = re.compile(
+    r"(?<=[.!?])(?<!\bv\.)\s+|(?<=;)\s+(?!\s|(?:either\s+)?version\s)|:\s*\n|\n\s*\n"
+    r"|,?\s(?=(?:or\s+)?\(?at\s+your\s+option\)?,?\s+any\s+later)"
+    r"|\n(?=[^\w\n]{0,20}(?:spdx\b|copyright (?:\(c\)|©|\d)|(?-i:Licensed|Released|This|Copyright|Permission|Redistributions?)\b))",
+    re.I,
+)
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 
 
@@ -84,7 +98,7 @@ def sentence_ids(text: str) -> list[str]:
     if not _HINT.search(text):
         return []
     found = []
-    for sentence in _BREAK.split(text):
+    for sentence in _BREAK.split(_MARGIN.sub("", text)):
         if _HINT.search(sentence):
             plain = normalise(sentence)
             if plain.startswith("spdx license identifier "):
@@ -108,6 +122,9 @@ def match_rules(ids: list[str]) -> list[str]:
             if len(places) < len(wanted):
                 break
             licences.append(licence)
+            if places[0] and left[places[0] - 1] == "AllRights":
+                # The copyright line above a licence reserves only what the licence does not grant.
+                places.append(places[0] - 1)
             left = [name for i, name in enumerate(left) if i not in places]
     return list(dict.fromkeys(licences))
 

@@ -1,4 +1,6 @@
-from kedai.llm.licenses import find_licenses
+import pytest
+
+from kedai.llm.licenses import find_licenses, match_rules, sentence_ids
 
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions.
@@ -16,6 +18,98 @@ CASES = {
     "Licensed under the Apache License, Version 2.0. Released under the MIT License.": ["Apache-2.0", "MIT"],
 }
 
+GNU = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1}General Public License as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {1}General Public License for more details.
+"""
+#: Licence texts and notices in their usual wrapping.
+STANDARD = {
+    "MIT": """MIT License
+
+Copyright (c) 2024 The Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY.
+""",
+    "ISC": """Copyright (c) 2024 The Authors
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "BSD-3-Clause": """Copyright (c) 2024 The Authors.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+  * Redistributions of source code must retain the above copyright
+    notice, this list of conditions and the following disclaimer.
+  * Redistributions in binary form must reproduce the above copyright
+    notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution.
+  * Neither the name of the copyright holder nor the names of its
+    contributors may be used to endorse or promote products derived from
+    this software without specific prior written permission.
+""",
+    "GPL-2.0-or-later": GNU.format(";", "", ";", 2),
+    "GPL-3.0-or-later": GNU.format(":", "", ",", 3),
+    "LGPL": GNU.format(";", "Lesser ", ";", 2.1),
+    "AGPL-3.0": GNU.format(":", "Affero ", ",", 3),
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.
+""",
+    "Apache-2.0": """Copyright 2024 The Authors. All rights reserved.
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.
+""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software.
+""",
+    "CC-BY-SA": """This work is licensed under the Creative Commons
+Attribution-ShareAlike 4.0 International License. To view a copy of this
+license, visit http://creativecommons.org/licenses/by-sa/4.0/.
+""",
+    "CC-BY": """By exercising the Licensed Rights (defined below), You accept and agree
+to be bound by the terms and conditions of this Creative Commons
+Attribution 4.0 International Public License ("Public License").
+""",
+}
+
+
+@pytest.mark.parametrize("licence", STANDARD)
+@pytest.mark.parametrize("margin", ["", "    ", " * ", "# ", "// "])
+def test_standard_texts_in_their_usual_wrapping(licence, margin):
+    text = "".join(margin + line for line in STANDARD[licence].splitlines(keepends=True))
+    assert match_rules(sentence_ids(text)) == [licence]
+
 
 def test_rules_on_known_texts(documents):
     rows = find_licenses(documents([*CASES, None, "", "word " * 50_000])).orderBy("doc_id").collect()
