@@ -18,14 +18,21 @@ from kedai.llm import exact_dedup, language, packing, personal_data, simhash
 from kedai.session import work_path
 from kedai.sources.tables import read_table
 
-#: Documents whose main language has a smaller share are no usable text of any language.
+#: Only if the main language has a smaller share can a document be no usable text of any language.
 MIN_LANGUAGE_SHARE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language dominates."""
-    found = language.identify(docs, language.train(docs))
-    rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SHARE)).select("doc_id")
+    """Drop documents without letters and those that neither one language nor a mixture explains.
+
+    If no document names its language, all with letters stay.
+    """
+    models = language.train(docs)
+    if not models.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, models, with_fit=True)
+    unexplained = (F.col("score") < MIN_LANGUAGE_SHARE) & (F.col("fit") < 0)
+    rejected = found.where((F.col("lang_pred") == language.UNKNOWN) | unexplained).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

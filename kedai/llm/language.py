@@ -112,17 +112,24 @@ def mixture(counts: np.ndarray, likelihoods: np.ndarray) -> np.ndarray:
         shares[chosen], density = trial, new
 
 
-def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mixture_fit(counts: np.ndarray, likelihoods: np.ndarray, shares: np.ndarray) -> float:
+    """Mean log of how much likelier the mixture makes the text's n-grams than chance does."""
+    used = np.flatnonzero(counts)
+    return float(counts[used] @ np.log(likelihoods[used] @ shares * len(likelihoods)) / counts.sum())
+
+
+def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text", with_fit: bool = False) -> DataFrame:
     """The id, ``lang_pred``, ``score`` and ``languages`` of every document.
 
     ``lang_pred`` is the language with the largest proportion, ``score`` that
     proportion, ``languages`` all languages of the mixture, largest first.  A
     null text or one without a letter is ``und`` with score 0, and so is every
-    text if the models know no language.
+    text if the models know no language.  If asked for, ``fit`` says how well
+    the whole mixture explains the text: below 0 it does worse than chance.
     """
     ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("the text"))
-    schema = StructType([source.schema[0], *StructType.fromDDL("lang_pred string, score double, languages array<string>")])
+    schema = StructType([source.schema[0], *StructType.fromDDL("lang_pred string, score double, languages array<string>" + ", fit double" * with_fit)])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +137,13 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
             rows = []
             for text in texts(batch, "the text"):
                 if not models.languages or not any(map(str.isalpha, text)):
-                    rows.append((UNKNOWN, 0.0, []))
+                    rows.append((UNKNOWN, 0.0, [], 0.0)[: len(arrow) - 1])
                     continue
-                shares = mixture(gram_counts(text), models.likelihoods)
+                counts = gram_counts(text)
+                shares = mixture(counts, models.likelihoods)
                 ranked = [int(i) for i in np.argsort(-shares, kind="stable") if shares[i] > 0]
-                rows.append((models.languages[ranked[0]], min(1.0, float(shares[ranked[0]])), [models.languages[i] for i in ranked]))
+                row = (models.languages[ranked[0]], min(1.0, float(shares[ranked[0]])), [models.languages[i] for i in ranked])
+                rows.append((*row, mixture_fit(counts, models.likelihoods, shares)) if with_fit else row)
             columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(arrow)[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema=arrow)
 
