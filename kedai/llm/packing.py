@@ -9,6 +9,7 @@ least left over.
 from __future__ import annotations
 
 import json
+import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -180,13 +181,24 @@ def pack(
     return dealt.groupBy("group").applyInPandas(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where each piece of each document goes in sequences of at most 2048 tokens.
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    capacities: tuple[int, int, int] = CAPACITIES,
+    weights: tuple[float, float, float] = WEIGHTS,
+) -> DataFrame:
+    """Where each piece of each document goes in sequences of bounded tokens, documents and attention.
+
+    By default only the limit of 2048 tokens binds, as the others follow from it.
+    Documents are cut into pieces that fit every capacity.
 
     Columns: the id, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the
     ids as little-endian unsigned 32-bit numbers), ``sequence_id`` and
     ``offset``.  The token ids themselves come from ``pieces``.
     """
     checkpoint_root(docs.sparkSession)
-    placed = pack(pieces(docs, tokenizer_path, SEQUENCE_TOKENS, False, id_col, text_col).checkpoint())
+    longest = min(capacities[0], math.isqrt(capacities[2]))
+    placed = pack(pieces(docs, tokenizer_path, longest, False, id_col, text_col).checkpoint(), capacities, weights)
     return placed.withColumnRenamed("id", id_col)

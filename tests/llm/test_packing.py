@@ -48,6 +48,17 @@ def test_every_capacity_holds():
         assert (demands[: len(chosen)][chosen == sequence].sum(axis=0) <= capacities).all()
 
 
+def test_documents_are_packed_within_given_capacities(documents, tokenizer_path):
+    docs = documents(TEXTS[:60])
+    rows = pack_documents(docs, tokenizer_path, capacities=(200, 3, 10_000)).collect()
+    by_sequence = {}
+    for r in rows:
+        by_sequence.setdefault(r.sequence_id, []).append(r.length)
+    assert all(sum(n) <= 200 and len(n) <= 3 and sum(i * i for i in n) <= 10_000 for n in by_sequence.values())
+    assert max(map(len, by_sequence.values())) == 3
+    assert sum(r.length for r in rows) == sum(r.length for r in pack_documents(docs, tokenizer_path).collect())
+
+
 def test_pieces_larger_than_a_sequence_are_refused(spark):
     parts = spark.createDataFrame([(1, 0, 30)], "id long, piece int, length long")
     with pytest.raises(Exception, match="larger than a sequence"):
