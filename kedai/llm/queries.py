@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.llm import exact_dedup, language, licenses, main_text, packing, personal_data, prefix_bpe, quality_classifier
-from kedai.llm import quality_rules, samples, simhash
+from kedai.llm import exact_dedup, language, licenses, main_text, matrix_bpe, packing, personal_data, prefix_bpe
+from kedai.llm import quality_classifier, quality_rules, samples, simhash
 from kedai.sources.tables import read_table
 
 
@@ -87,3 +87,15 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of its copies stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_byte_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the bytes that they decode to."""
+    path = _tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir)
+    encoded = matrix_bpe.encode(read_table(spark, data_dir, "documents"), path)
+    return matrix_bpe.decode(encoded, path).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
