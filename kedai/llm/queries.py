@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.llm import exact_dedup, language, licenses, main_text, matrix_bpe, packing, personal_data, prefix_bpe
-from kedai.llm import quality_classifier, quality_rules, samples, simhash
+from kedai.llm import quality_classifier, quality_rules, samples, simhash, token_alignment
+from kedai.session import work_path
 from kedai.sources.tables import read_table
 
 
@@ -99,3 +100,14 @@ def document_byte_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: s
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens align in each document, and how common the linked pairs are in the whole table."""
+    files = _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir)
+    aligned = token_alignment.align(read_table(spark, data_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    path = work_path(spark, "token_alignment")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_sharing", "links", digest).write.parquet(path)
+    return token_alignment.rate_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_sharing")
