@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.llm import exact_dedup, language, licenses, main_text, matrix_bpe, packing, personal_data, prefix_bpe
-from kedai.llm import quality_classifier, quality_rules, samples, simhash, token_alignment
+from kedai.llm import exact_dedup, language, licenses, main_text, matrix_bpe, packing, personal_data, phrases
+from kedai.llm import prefix_bpe, quality_classifier, quality_rules, samples, simhash, token_alignment
 from kedai.session import work_path
 from kedai.sources.tables import read_table
 
@@ -111,3 +111,8 @@ def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir:
     aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_sharing", "links", digest).write.parquet(path)
     return token_alignment.rate_links(spark.read.parquet(path)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_sharing")
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
