@@ -65,9 +65,7 @@ SYSTEM_PROMPT = (
 # User message template; {context} and {question} are filled in one pass.
 USER_TEMPLATE = "{context}\n\nWhich of these venues suit this request?\n{question}"
 
-OUT_OF_SCOPE_REPLY = (
-    "Sorry, I can only help with venue recommendations covered by the indexed records."
-)
+OUT_OF_SCOPE_REPLY = "That is not about places to drink coffee, so there is nothing to look up. Which place are you after?"
 NEED_DETAIL_REPLY = "No venue matched. One of these questions may get you further:"
 FOLLOW_UP_SUGGESTIONS: tuple[str, ...] = (
     "Where can I get a V60 in Bantul?",
@@ -76,9 +74,9 @@ FOLLOW_UP_SUGGESTIONS: tuple[str, ...] = (
 )
 
 # Failure texts returned by the generator after its last attempt.
-RATE_LIMIT_REPLY = "The model is busy right now. Please try again in a moment."
-API_ERROR_REPLY = "The model service returned an error. Please try again later."
-OTHER_ERROR_REPLY = "Error: the answer could not be generated."
+RATE_LIMIT_REPLY = "Too many people are asking at once. Your question was not answered; send it again in a minute."
+API_ERROR_REPLY = "No answer came back for this question. It was kept and can be asked again."
+OTHER_ERROR_REPLY = "Something went wrong while this answer was written, so there is none."
 
 
 # Areas that the service covers, each with the lower-case names that texts use for it.

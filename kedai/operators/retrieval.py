@@ -1,6 +1,6 @@
 """Retrieval operators over ranked candidates: top-k, cuts, diagnostics, relaxation, MMR.
 
-All of them start from one exact candidate search (``search.tile_topk``) at
+All of them start from one exact candidate search (``bounded.bounded_topk``) at
 the fetch depth they need (k, 2k or 3k) and then work on at most that many
 rows per question, partitioned by ``query_id``.
 """
@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kedai.config import DEFAULT, Settings
-from kedai.operators.search import tile_topk
+from kedai.operators.bounded import bounded_topk
 from kedai.session import ship_package
 
 
 def similarity_topk(questions: DataFrame, docs: DataFrame, k: int = 5,
                     settings: Settings = DEFAULT) -> DataFrame:
     """Exact k nearest documents per question: ``query_id, rank, id, score``."""
-    return tile_topk(questions.select("query_id", "embedding"), docs.select("id", "embedding"),
-                     k)
+    return bounded_topk(questions.select("query_id", "embedding"), docs.select("id", "embedding"), k)
 
 
 def _threshold_col(threshold) -> Column:
@@ -86,32 +85,38 @@ def relaxed_retrieve(candidates: DataFrame, cuts: DataFrame, k: int = 5) -> Data
     )
 
 
-def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Products of all rows of ``a`` with all rows of ``b``, summed in element order, so that equal rows give equal values."""
-    total = np.zeros((len(a), len(b)))
-    for j in range(a.shape[1]):
-        total += a[:, j, None] * b[None, :, j]
-    return total
-
-
-def _mmr_picks(qv: np.ndarray, cand: np.ndarray, k: int, lam: float) -> list[int]:
-    if len(cand) == 0:
-        return []
-    lengths = np.sqrt(np.diag(_dots(cand, cand)))
-    to_query = _dots(cand, qv[None])[:, 0] / (lengths * np.sqrt(_dots(qv[None], qv[None])[0, 0]))
-    pair = _dots(cand, cand) / (lengths[:, None] * lengths[None, :])
-    picks = [int(np.argmax(to_query))]
-    while len(picks) < min(k, len(cand)):
-        redundancy = pair[:, picks].max(axis=1)
-        gain = lam * to_query - (1.0 - lam) * redundancy
-        gain[picks] = -np.inf
-        best = -np.inf
-        pick = -1
-        for i in range(len(cand)):
-            if gain[i] > best:
-                best = gain[i]
-                pick = i
-        picks.append(pick)
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine similarity of all rows of ``a`` with all rows of ``b``, for each question; 0 where a vector is all zero.
+
+    Products are summed in element order, so that equal vectors give equal values.
+    """
+    dots = np.zeros((len(a), a.shape[1], b.shape[1]))
+    squares = np.zeros(a.shape[:2]), np.zeros(b.shape[:2])
+    for j in range(a.shape[2]):
+        dots += a[:, :, None, j] * b[:, None, :, j]
+        squares[0][:] += a[:, :, j] * a[:, :, j]
+        squares[1][:] += b[:, :, j] * b[:, :, j]
+    lengths = np.sqrt(squares[0])[:, :, None] * np.sqrt(squares[1])[:, None, :]
+    return np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths > 0)
+
+
+def mmr_picks(questions: np.ndarray, candidates: np.ndarray, counts: np.ndarray, k: int, lam: float) -> np.ndarray:
+    """Positions of up to ``k`` picks for each question, -1 where its candidates run out.
+
+    ``candidates`` holds a matrix for each question, nearest first, of which the first ``counts`` rows count.
+    """
+    relevance = _cosines(candidates, questions[:, None])[:, :, 0]
+    similar = _cosines(candidates, candidates)
+    every = np.arange(len(questions))
+    open_ = np.arange(candidates.shape[1]) < counts[:, None]
+    picks = np.full((len(questions), k), -1)
+    gain, redundancy = relevance, np.full(relevance.shape, -np.inf)
+    for turn in range(min(k, candidates.shape[1])):
+        best = np.where(open_, gain, -np.inf).argmax(axis=1)
+        picks[:, turn] = np.where(open_.any(axis=1), best, -1)
+        open_[every, best] = False
+        redundancy = np.maximum(redundancy, similar[every, best])
+        gain = lam * relevance - (1.0 - lam) * redundancy
     return picks
 
 
@@ -134,12 +139,13 @@ def mmr_retrieve(candidates: DataFrame, questions: DataFrame, docs: DataFrame, k
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def pick(q_emb: pd.Series, embs: pd.Series) -> pd.Series:
-        out = []
-        for q, e in zip(q_emb, embs):
-            qv = np.asarray(q, dtype=np.float64)
-            cand = np.array([np.asarray(x, dtype=np.float64) for x in e]) if len(e) else np.zeros((0, len(qv)))
-            out.append(_mmr_picks(qv, cand, k, lam))
-        return pd.Series(out)
+        counts = embs.map(len).to_numpy(dtype=np.int64)
+        if not len(counts):
+            return pd.Series([], dtype=object)
+        questions = np.stack(q_emb.to_numpy()).astype(np.float64)
+        candidates = np.zeros((len(counts), counts.max(), questions.shape[1]))
+        candidates[np.arange(counts.max()) < counts[:, None]] = np.stack([vector for own in embs for vector in own])
+        return pd.Series([row[row >= 0] for row in mmr_picks(questions, candidates, counts, k, lam).astype(np.int32)])
 
     picked = lists.withColumn("_p", pick(F.col("q_emb"), F.transform("c", lambda x: x["d_emb"])))
     return picked.select(

@@ -56,7 +56,7 @@ def exact_sq_dist(q: np.ndarray, d: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _matrix_scores(qv: np.ndarray, dv: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def matrix_scores(qv: np.ndarray, dv: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances by matrix product, and how far each question's may be off."""
     q_norms, d_norms = (qv * qv).sum(1), (dv * dv).sum(1)
     approx = q_norms[:, None] + d_norms[None, :] - 2.0 * (qv @ dv.T)
@@ -64,7 +64,7 @@ def _matrix_scores(qv: np.ndarray, dv: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return approx, error
 
 
-def _unpack(list_col: pa.ListArray, i: int, key: str, dim: int):
+def unpack(list_col: pa.ListArray, i: int, key: str, dim: int):
     start = list_col.offsets[i].as_py()
     stop = list_col.offsets[i + 1].as_py()
     items = list_col.values.slice(start, stop - start)
@@ -80,7 +80,7 @@ def local_topk(qids, qv, dids, dv, k: int):
     if len(qids) == 0 or len(dids) == 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0)
-    approx, error = _matrix_scores(qv, dv)
+    approx, error = matrix_scores(qv, dv)
     kk = min(k, len(dids))
     if kk < len(dids):
         kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
@@ -106,8 +106,8 @@ def _scorer(k: int, dim: int):
             dcol = rb.column("ds")
             out_q, out_d, out_s = [], [], []
             for i in range(rb.num_rows):
-                qids, qv = _unpack(qcol, i, "query_id", dim)
-                dids, dv = _unpack(dcol, i, "id", dim)
+                qids, qv = unpack(qcol, i, "query_id", dim)
+                dids, dv = unpack(dcol, i, "id", dim)
                 a, b, c = local_topk(qids, qv, dids, dv, k)
                 out_q.append(a)
                 out_d.append(b)
@@ -121,7 +121,7 @@ def _scorer(k: int, dim: int):
     return score
 
 
-def _group_sizes(df: DataFrame, group_col: str) -> tuple[dict, set[int]]:
+def group_sizes(df: DataFrame, group_col: str) -> tuple[dict, set[int]]:
     """Rows of each group, and the lengths that the vectors have."""
     # One row per group: bounded by the number of groups, not by the data.
     rows = df.groupBy(group_col).agg(
@@ -145,12 +145,13 @@ def _size_map(sizes: dict, per: int):
 
 def tile_topk(questions: DataFrame, docs: DataFrame, k: int,
               group_col: str | None = None, tile_rows: int = TILE_ROWS,
-              block_rows: int = BLOCK_ROWS) -> DataFrame:
+              block_rows: int = BLOCK_ROWS, known: tuple[dict, set[int]] | None = None) -> DataFrame:
     """Exact top-k documents per question (within matching groups, if given).
 
     ``questions``: ``query_id, embedding[, group]``; ``docs``: ``id, embedding[, group]``.
     Returns ``query_id, rank, id, score`` with ``rank`` from 1 by (score, id).
     A question that appears in several groups is ranked over all of them.
+    ``known``: the result of ``group_sizes`` for the documents, if already counted.
     """
     ship_package(questions.sparkSession)
     g = group_col
@@ -163,10 +164,10 @@ def tile_topk(questions: DataFrame, docs: DataFrame, k: int,
         docs = docs.withColumnRenamed(g, "_g")
         questions = questions.withColumnRenamed(g, "_g")
 
-    d_sizes, d_lengths = _group_sizes(docs, "_g")
+    d_sizes, d_lengths = known or group_sizes(docs, "_g")
     if not d_sizes:
         return questions.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    q_sizes, q_lengths = _group_sizes(questions, "_g")
+    q_sizes, q_lengths = group_sizes(questions, "_g")
     dim = common_length(d_lengths, q_lengths)
     n_tiles = _size_map(d_sizes, tile_rows)
     n_blocks = _size_map(q_sizes, block_rows)
@@ -199,65 +200,6 @@ def rank_hits(hits: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _range_scorer(max_score: float, dim: int):
-    def score(batches):
-        for rb in batches:
-            qcol = rb.column("qs")
-            dcol = rb.column("ds")
-            out_q, out_d, out_s = [], [], []
-            for i in range(rb.num_rows):
-                qids, qv = _unpack(qcol, i, "query_id", dim)
-                dids, dv = _unpack(dcol, i, "id", dim)
-                if len(qids) == 0 or len(dids) == 0:
-                    continue
-                approx, error = _matrix_scores(qv, dv)
-                qi, di = np.nonzero(approx <= (max_score + error)[:, None])
-                exact = exact_sq_dist(qv[qi], dv[di])
-                keep = exact <= max_score
-                out_q.append(qids[qi][keep])
-                out_d.append(dids[di][keep])
-                out_s.append(exact[keep])
-            if out_q:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(out_q), pa.int64()),
-                     pa.array(np.concatenate(out_d), pa.int64()),
-                     pa.array(np.concatenate(out_s), pa.float64())],
-                    names=["query_id", "id", "score"])
-    return score
-
-
-def tile_within(questions: DataFrame, docs: DataFrame, max_score: float,
-                tile_rows: int = TILE_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every (question, document) pair with squared distance <= ``max_score``.
-
-    Same tiled layout as ``tile_topk``; each tile emits only the pairs inside
-    the radius, re-scored exactly.  Returns ``query_id, id, score``.
-    """
-    ship_package(questions.sparkSession)
-    docs = docs.where(F.col("embedding").isNotNull())
-    questions = questions.where(F.col("embedding").isNotNull())
-    d_sizes, d_lengths = _group_sizes(docs.withColumn("_g", F.lit(0)), "_g")
-    if not d_sizes:
-        return questions.sparkSession.createDataFrame([], "query_id long, id long, score double")
-    q_sizes, q_lengths = _group_sizes(questions.withColumn("_g", F.lit(0)), "_g")
-    dim = common_length(d_lengths, q_lengths)
-    n_tiles = max(1, math.ceil(d_sizes[0] / tile_rows))
-    n_blocks = max(1, math.ceil(q_sizes.get(0, 0) / block_rows))
-    tiles = (
-        docs.withColumn("_t", F.pmod(F.xxhash64("id"), F.lit(n_tiles)))
-        .groupBy("_t")
-        .agg(F.collect_list(F.struct(F.col("id"), F.col("embedding").alias("v"))).alias("ds"))
-    )
-    blocks = (
-        questions.withColumn("_b", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
-        .groupBy("_b")
-        .agg(F.collect_list(F.struct(F.col("query_id"), F.col("embedding").alias("v"))).alias("qs"))
-        .withColumn("_t", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1).cast("long"))))
-    )
-    pairs = blocks.join(tiles, "_t").select("qs", "ds")
-    return pairs.mapInArrow(_range_scorer(float(max_score), dim), HIT_SCHEMA)
-
-
 def usable_vector(embedding, dim: int) -> Column:
     """Whether an array has ``dim`` elements, all of them finite; false for null."""
     finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))

@@ -22,13 +22,14 @@ from kedai.operators import reports as R
 from kedai.operators import retrieval as RT
 from kedai.operators import screening as S
 from kedai.operators import usage as U
+from kedai.operators.bounded import close_pairs
 from kedai.operators.context import assemble_context as _assemble, collect_sources as _collect
 from kedai.operators.ivf import CellIndex, approx_topk as _approx, fit_ivf_cells as _fit_cells
 from kedai.operators.models import (
     complete_prompts as _complete, embed_passages as _embed_passages,
     embed_queries as _embed_queries, generate_answers as _generate, materialize, model_info,
 )
-from kedai.operators.search import label_query_vectors, search_newest_vectors, tile_within, usable_vector
+from kedai.operators.search import label_query_vectors, search_newest_vectors, usable_vector
 from kedai.plans import answering as P
 from kedai.plans import ingest as I
 from kedai.plans.common import VenueData
@@ -335,10 +336,7 @@ def threshold_tier_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str, max_score: float = 0.01) -> DataFrame:
     v = VenueData(spark, data_dir)
-    dv = v.doc_vectors
-    pairs = tile_within(dv.withColumnRenamed("id", "query_id"), dv, max_score)
-    pairs = pairs.where(F.col("query_id") < F.col("id")).select(
-        F.col("query_id").alias("id_a"), F.col("id").alias("id_b"), "score")
+    pairs = close_pairs(v.doc_vectors, max_score)
     digest = v.documents.select("id", F.sha2("content", 256).alias("h"))
     return (
         pairs.join(digest.withColumnRenamed("id", "id_a").withColumnRenamed("h", "ha"), "id_a")
