@@ -208,7 +208,8 @@ def pairs_to_compare(questions: DataFrame, placed: DataFrame, cells: Cells, k: i
     return near, others.join(tiles, ["cell", "part"]).select("qs", "ds")
 
 
-def close_pairs(docs: DataFrame, max_score: float, tile_rows: int = TILE_ROWS, max_cells: int = MAX_CELLS) -> DataFrame:
+def close_pairs(docs: DataFrame, max_score: float, tile_rows: int = TILE_ROWS, max_cells: int = MAX_CELLS,
+                min_cells: int = MIN_CELLS) -> DataFrame:
     """Every pair of documents with a squared distance of at most ``max_score``: ``id_a < id_b``, ``score``.
 
     Pairs of one cell are compared tile by tile, others only where the cells'
@@ -219,16 +220,22 @@ def close_pairs(docs: DataFrame, max_score: float, tile_rows: int = TILE_ROWS, m
     if not sizes:
         return docs.sparkSession.createDataFrame([], "id_a long, id_b long, score double")
     dim = common_length(lengths, set())
-    placed, cells = place_documents(docs, min(max_cells, -(-sizes[0] // tile_rows)))
+    n_cells = min(max_cells, sizes[0] // tile_rows)
+    if n_cells < min_cells:
+        placed, cells = docs.withColumn("cell", F.lit(0)), Cells(np.zeros((1, dim)), np.array([sizes[0]]), np.full(1, np.inf))
+    else:
+        placed, cells = place_documents(docs, n_cells)
     parts = _parts(cells.counts, tile_rows)
     tiles = _packed(placed, parts, "id", "ds")
     blocks = tiles.select("cell", "part", F.transform("ds", lambda d: F.struct(
         d["id"].alias("query_id"), d["v"].alias("v"), F.lit(float(max_score)).alias("limit"))).alias("qs"))
     same = blocks.withColumnRenamed("part", "other").join(tiles, "cell").where("other <= part")
-    reach, fields = _reach(cells, parts, dim, upwards=True)
-    apart = blocks.select("cell", "qs").mapInArrow(reach, fields).join(tiles, ["cell", "part"])
+    several = [same.where("other < part")]
+    if len(parts) > 1:
+        reach, fields = _reach(cells, parts, dim, upwards=True)
+        several.append(blocks.select("cell", "qs").mapInArrow(reach, fields).join(tiles, ["cell", "part"]))
     score = lambda pairs: pairs.select("qs", "ds").mapInArrow(_score(dim, None), HIT_SCHEMA)
     found = score(same.where("other = part")).where("query_id < id")
-    for pairs in (same.where("other < part"), apart):
+    for pairs in several:
         found = found.unionByName(score(pairs))
     return found.select(F.least("query_id", "id").alias("id_a"), F.greatest("query_id", "id").alias("id_b"), "score")

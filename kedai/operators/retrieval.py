@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from kedai.config import DEFAULT, Settings
 from kedai.operators.bounded import bounded_topk
+from kedai.operators.reports import named_areas
+from kedai.operators.search import tile_topk
 from kedai.session import ship_package
 
 
@@ -24,6 +26,25 @@ def similarity_topk(questions: DataFrame, docs: DataFrame, k: int = 5,
     return bounded_topk(questions.select("query_id", "embedding"), docs.select("id", "embedding"), k)
 
 
+def named_area_topk(questions: DataFrame, docs: DataFrame, k: int = 5, settings: Settings = DEFAULT) -> DataFrame:
+    """The k nearest documents in the areas that a question names; of all documents if it names none.
+
+    ``questions``: ``query_id, question, embedding``; ``docs``: ``id, location,
+    embedding``.  Documents are grouped by the areas that they lie in, so a
+    question only meets the groups that share one of its own.
+    """
+    placed = docs.select("id", "embedding", F.array_join(F.array_sort(named_areas(F.col("location"), settings)), ",").alias("areas"))
+    # One row for each combination of service areas that occurs.
+    groups = [row[0] for row in placed.where("areas != ''").select("areas").distinct().collect()]
+    named = questions.select("query_id", "embedding", named_areas(F.col("question"), settings).alias("named"))
+    within = F.filter(F.lit(groups) if groups else F.array().cast("array<string>"),
+                      lambda group: F.arrays_overlap(F.split(group, ","), F.col("named")))
+    local = named.where(F.size("named") > 0).select("query_id", "embedding", F.explode(within).alias("areas"))
+    anywhere = named.where(F.coalesce(F.size("named"), F.lit(0)) < 1).select("query_id", "embedding")
+    return tile_topk(local, placed.where("areas != ''"), k, group_col="areas").unionByName(
+        bounded_topk(anywhere, placed.select("id", "embedding"), k))
+
+
 def _threshold_col(threshold) -> Column:
     if isinstance(threshold, Column):
         return threshold

@@ -25,6 +25,7 @@ from kedai.operators import usage as U
 from kedai.operators.bounded import close_pairs
 from kedai.operators.context import assemble_context as _assemble, collect_sources as _collect
 from kedai.operators.ivf import CellIndex, approx_topk as _approx, fit_ivf_cells as _fit_cells
+from kedai.operators.keywords import KeywordIndex, fuse_ranks, words_of
 from kedai.operators.models import (
     complete_prompts as _complete, embed_passages as _embed_passages,
     embed_queries as _embed_queries, generate_answers as _generate, materialize, model_info,
@@ -361,6 +362,51 @@ def unretrieved_documents(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return v.doc_vectors.select("id").join(reached, "id", "left_anti").join(clean, "id")
 
 
+def _keyword_hits(v: VenueData, k: int, index_path: str | None = None) -> DataFrame:
+    fields = C.clean_text(v.rows, v.settings)
+    words = F.concat(*(words_of(name) for _, name in v.settings.corpus_columns))
+    index = KeywordIndex.build(fields.select(F.col("row_id").alias("id"), words.alias("words")),
+                               index_path or work_path(v.spark, "keyword_index"))
+    return index.search(v.questions, k)
+
+
+def keyword_search(spark: SparkSession, data_dir: str, k: int = 5, index_path: str | None = None) -> DataFrame:
+    """The venues whose text best matches each question's words, through a stored inverted index."""
+    return _keyword_hits(VenueData(spark, data_dir), k, index_path)
+
+
+def hybrid_search(spark: SparkSession, data_dir: str, k: int = 5, depth: int = 15) -> DataFrame:
+    """The venues that vector search and keyword search, ``depth`` documents each, place highest together."""
+    v = VenueData(spark, data_dir)
+    return fuse_ranks(v.candidates(depth), _keyword_hits(v, depth), k)
+
+
+def search_named_area(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The nearest venues within the area that each question names."""
+    v = VenueData(spark, data_dir)
+    usable = usable_vector(F.col("embedding"), v.settings.vector_dim)
+    places = C.clean_text(v.rows, v.settings).select(F.col("row_id").alias("id"), "location")
+    docs = v.vectors.where(usable).select(F.col("row_id").alias("id"), "embedding").join(places, "id")
+    return RT.named_area_topk(v.questions.where(usable), docs, k, v.settings)
+
+
+def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 5, depth: int = 15) -> DataFrame:
+    """How well vector, keyword and hybrid search find the venues that reviewers tagged for each question."""
+    v = VenueData(spark, data_dir)
+    relevant = materialize(R.relevant_venues(tables.read_table(spark, data_dir, tables.ANSWER_CITATIONS), v.answers, v.questions, v.rows))
+    vector, keyword = materialize(v.candidates(depth)), materialize(_keyword_hits(v, depth))
+    hits = {"vector": vector, "keyword": keyword, "hybrid": fuse_ranks(vector, keyword, k)}
+    return R.retrieval_quality({name: found.where(F.col("rank") <= k) for name, found in hits.items()}, relevant)
+
+
+def tune_distance_cuts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per word-count tier, the distance cut that best separates recommended venues from others."""
+    v = VenueData(spark, data_dir)
+    usable = v.questions.where("question is not null and embedding is not null")
+    relevant = materialize(R.relevant_venues(tables.read_table(spark, data_dir, tables.ANSWER_CITATIONS), v.answers, usable, v.rows))
+    return R.best_cuts(v.candidates(k), relevant, v.cuts)
+
+
 # ---------------------------------------------------------------- context and answers
 
 def question_context(spark: SparkSession, data_dir: str) -> DataFrame:

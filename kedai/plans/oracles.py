@@ -394,7 +394,103 @@ SELECT area, (SELECT count(*) FROM places p WHERE p.area = n.area) AS venues,
         WHERE a.area = n.area) AS local_hits
 FROM (SELECT DISTINCT area FROM names) n"""
 
+_WORDS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{M}}\p{{N}}]+')"
+_VENUE_WORDS = _WORDS.format("concat_ws(' ', location, source, category, description, opinion)")
+
+_KEYWORD_HITS = f"""{_CLEAN_VENUES},
+lengths AS (SELECT row_id AS id, len({_VENUE_WORDS}) AS w FROM clean),
+counted AS (SELECT id, word, count(*) AS f FROM (SELECT row_id AS id, unnest({_VENUE_WORDS}) AS word FROM clean) GROUP BY ALL),
+holding AS (SELECT word, count(*) AS n FROM counted GROUP BY word),
+asked_words AS (SELECT DISTINCT query_id, unnest({_WORDS.format('question')}) AS word FROM asked_questions),
+matched AS (
+  SELECT query_id, id, sum(ln(1 + (docs_n - n + 0.5::DOUBLE) / (n + 0.5::DOUBLE))
+                           * 2.2::DOUBLE * f / (f + 1.2::DOUBLE * (0.25::DOUBLE + 0.75::DOUBLE * w / mean_w))) AS score
+  FROM asked_words JOIN counted USING (word) JOIN holding USING (word) JOIN lengths USING (id),
+       (SELECT count(*) AS docs_n, avg(w) AS mean_w FROM lengths)
+  GROUP BY ALL),
+keyword AS (
+  SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
+  FROM matched)"""
+
+KEYWORD_MATCHES_SQL = f"""
+WITH {_KEYWORD_HITS}
+SELECT query_id, rank, id, score FROM keyword WHERE rank <= 5"""
+
+_HYBRID_HITS = f"""{_CANDIDATES}, {_KEYWORD_HITS},
+fused AS (
+  SELECT coalesce(v.query_id, k.query_id) AS query_id, coalesce(v.id, k.id) AS id, v.rank AS vector_rank, k.rank AS keyword_rank,
+         coalesce(1::DOUBLE / (60 + v.rank), 0) + coalesce(1::DOUBLE / (60 + k.rank), 0) AS score
+  FROM (SELECT * FROM cand WHERE rank <= 15) v
+  FULL JOIN (SELECT * FROM keyword WHERE rank <= 15) k ON v.query_id = k.query_id AND v.id = k.id),
+hybrid AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vector_rank NULLS LAST, id) AS INTEGER) AS rank
+  FROM fused)"""
+
+FUSED_MATCHES_SQL = f"""
+WITH {_HYBRID_HITS}
+SELECT query_id, rank, id, score, vector_rank, keyword_rank FROM hybrid WHERE rank <= 5"""
+
+NEAREST_IN_NAMED_AREA_SQL = f"""
+WITH {_CLEAN_VENUES},
+names(area, name) AS (VALUES ('yogyakarta', 'yogyakarta'), ('yogyakarta', 'jogja'), ('sleman', 'sleman'), ('bantul', 'bantul'),
+                             ('kulon progo', 'kulon progo'), ('gunungkidul', 'gunungkidul')),
+d AS (SELECT v.row_id AS id, v.embedding, location FROM venue_vectors v JOIN clean USING (row_id)
+      WHERE len(v.embedding) = 64 AND len(list_filter(v.embedding, lambda x: isfinite(x))) = 64),
+q AS (SELECT * FROM asked_questions WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+places AS (SELECT DISTINCT area, id FROM d JOIN names ON contains(lower(location), name)),
+asked AS (SELECT DISTINCT area, query_id FROM q JOIN names ON contains(lower(question), name)),
+allowed AS (
+  SELECT DISTINCT query_id, id FROM asked JOIN places USING (area)
+  UNION ALL SELECT query_id, id FROM q CROSS JOIN d WHERE query_id NOT IN (SELECT query_id FROM asked)),
+scored AS (SELECT query_id, id, {_SQ_DIST} AS score FROM allowed JOIN q USING (query_id) JOIN d USING (id)),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score, id) AS INTEGER) AS rank FROM scored)
+SELECT query_id, rank, id, score FROM ranked WHERE rank <= 5"""
+
+_RELEVANT = """relevant AS (
+  SELECT DISTINCT query_id, row_id AS id FROM answer_citations JOIN draft_answers USING (answer_id)
+  WHERE row_id IN (SELECT row_id FROM venue_rows) AND query_id IN (SELECT query_id FROM asked_questions)),
+wanted AS (SELECT query_id, count(*) AS n FROM relevant GROUP BY query_id)"""
+
+RETRIEVAL_QUALITY_SQL = f"""
+WITH {_HYBRID_HITS}, {_RELEVANT},
+found AS (
+  SELECT 'vector' AS method, query_id, rank, id FROM cand WHERE rank <= 5
+  UNION ALL SELECT 'keyword', query_id, rank, id FROM keyword WHERE rank <= 5
+  UNION ALL SELECT 'hybrid', query_id, rank, id FROM hybrid WHERE rank <= 5),
+hits AS (SELECT method, query_id, count(*) AS n_right, min(rank) AS first FROM found JOIN relevant USING (query_id, id) GROUP BY ALL)
+SELECT m.method, count(w.query_id) AS questions, avg(CASE WHEN w.query_id IS NULL THEN NULL WHEN first IS NULL THEN 0 ELSE 1 END) AS hit_rate,
+       avg(CASE WHEN w.query_id IS NOT NULL THEN coalesce(n_right / w.n, 0) END) AS recall,
+       avg(CASE WHEN w.query_id IS NOT NULL THEN coalesce(1 / first, 0) END) AS mrr
+FROM (VALUES ('vector'), ('keyword'), ('hybrid')) m(method) LEFT JOIN wanted w ON true
+LEFT JOIN hits h ON h.method = m.method AND h.query_id = w.query_id
+GROUP BY m.method"""
+
+BEST_DISTANCE_CUTS_SQL = f"""
+WITH {_CANDIDATES}, {_CUTS}, {_RELEVANT},
+q5 AS (
+  SELECT query_id, w.n, threshold,
+         CASE WHEN wc <= 3 THEN '1-3' WHEN wc <= 6 THEN '4-6' WHEN wc <= 10 THEN '7-10' ELSE '11+' END AS tier
+  FROM (SELECT query_id, {_words('question')} AS wc FROM qv WHERE question IS NOT NULL) JOIN wanted w USING (query_id) JOIN cuts USING (query_id)),
+judged AS (
+  SELECT tier, c.score, threshold, CASE WHEN r.id IS NULL THEN 0 ELSE 1 END AS good
+  FROM cand c JOIN q5 USING (query_id) LEFT JOIN relevant r ON r.query_id = c.query_id AND r.id = c.id WHERE c.rank <= 5),
+totals AS (SELECT tier, count(*) AS questions, sum(n) AS relevant FROM q5 GROUP BY tier),
+tried AS (
+  SELECT t.tier, i / 100 AS cut, questions,
+         2 * coalesce(sum(good) FILTER (score < i / 100), 0) / (count(score) FILTER (score < i / 100) + relevant) AS f1
+  FROM totals t CROSS JOIN range(1, 401) s(i) LEFT JOIN judged j ON j.tier = t.tier GROUP BY t.tier, i, questions, relevant),
+best AS (SELECT *, row_number() OVER (PARTITION BY tier ORDER BY f1 DESC, cut) AS place FROM tried)
+SELECT b.tier, b.questions, b.cut AS best_cut, b.f1 AS best_f1,
+       (SELECT 2 * coalesce(sum(good) FILTER (score < threshold), 0) / (count(*) FILTER (score < threshold) + any_value(t.relevant))
+        FROM totals t LEFT JOIN judged j ON j.tier = t.tier WHERE t.tier = b.tier) AS current_f1
+FROM best b WHERE place = 1"""
+
 ORACLE_SQL: dict[str, str] = {
+    "keyword_search": KEYWORD_MATCHES_SQL,
+    "hybrid_search": FUSED_MATCHES_SQL,
+    "search_named_area": NEAREST_IN_NAMED_AREA_SQL,
+    "evaluate_retrieval": RETRIEVAL_QUALITY_SQL,
+    "tune_distance_cuts": BEST_DISTANCE_CUTS_SQL,
     "search_stored_vectors": STORED_VECTOR_SEARCH_SQL,
     "reuse_answers": REUSED_ANSWERS_SQL,
     "answer_quality_by_tier": COMPLETE_ANSWERS_BY_TIER_SQL,
