@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kedai.config import DEFAULT, DELIVERED_FILES, Settings
-from kedai.operators.corpus import assign_ids, build_documents, clean_fields, select_corpus_columns, venue_documents
-from kedai.operators.models import embed_documents, model_info
+from kedai.functions.text import WS
+from kedai.operators.corpus import assign_ids, build_documents, clean_fields, clean_text, select_corpus_columns, venue_documents
+from kedai.operators.models import embed_documents, embed_texts, model_info
+from kedai.operators.passages import split_passages
 from kedai.operators.search import usable_vector
 from kedai.sources.corpus_csv import read_corpus_csv
 from kedai.sources.index_store import IndexError_, IndexStore
@@ -102,6 +104,42 @@ def refreshed_vectors(refreshed: DataFrame) -> DataFrame:
     return refreshed.select(F.col("id").alias("row_id"), "embedding", "embedded_at")
 
 
+def account_of(source, settings: Settings = DEFAULT) -> Column:
+    """The venue account that a cleaned source names, whatever its spelling; null if it names none."""
+    bare = F.lower(F.regexp_replace(F.regexp_replace(source, "^@+", ""), rf"^(/|{WS})+|(/|{WS})+\z", ""))
+    missing = {"", "-", *(token.lower() for token in settings.na_tokens)}
+    return F.when(~bare.isin(*missing), bare)
+
+
+def apply_delivery(store: IndexStore, rows: DataFrame, embedder, settings: Settings = DEFAULT) -> None:
+    """Bring the index up to date with a delivery: each account's latest record replaces those before it.
+
+    Records that name no account are all kept.  Replaced documents are deleted
+    by id in the same step in which the new ones appear, so a failed delivery
+    changes nothing, and a repeated one neither.
+    """
+    name, dim = model_info(embedder)
+    if not store.exists():
+        store.publish(store.spark.createDataFrame([], store.schema), name, dim)
+    index = store.read()
+    fields = clean_text(rows, settings).join(rows.select("row_id", "delivered_at"), "row_id")
+    account = account_of(F.col("source"), settings)
+    latest = Window.partitionBy("account").orderBy(F.desc("delivered_at"), F.desc("row_id"))
+    kept = fields.withColumn("account", account).withColumn("place", F.row_number().over(latest)).where("account is null or place = 1")
+    new = kept.join(index.select(F.col("id").alias("row_id")), "row_id", "left_anti").checkpoint()
+    held = index.select("id", account_of(F.col("metadata.source"), settings).alias("account"))
+    replaced = held.join(new.where("account is not null").select("account"), "account", "left_semi")
+    documents = build_documents(new, settings, id_col="row_id")
+    store.change(embed_documents(documents, embedder, settings), replaced, name)
+
+
+def ingest_passages(store: IndexStore, documents: DataFrame, embedder, settings: Settings = DEFAULT) -> DataFrame:
+    """Publish an index of the documents' overlapping passages, each with its own vector."""
+    name, dim = model_info(embedder)
+    passages = split_passages(documents)
+    return store.publish(embed_texts(passages, "id", "text", "passage: ", embedder, settings, keep=("passage", "text")), name, dim)
+
+
 def ingest_delivered_files(store: IndexStore, path: str, embedder, settings: Settings = DELIVERED_FILES) -> DataFrame:
     """Build and publish the index from venue CSV files with the headers they are delivered with."""
     return rebuild_index(store, read_corpus_csv(store.spark, path), embedder, settings)

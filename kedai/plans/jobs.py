@@ -30,6 +30,7 @@ from kedai.operators.models import (
     complete_prompts as _complete, embed_passages as _embed_passages,
     embed_queries as _embed_queries, generate_answers as _generate, materialize, model_info,
 )
+from kedai.operators.passages import nearest_by_passage
 from kedai.operators.search import label_query_vectors, search_newest_vectors, usable_vector
 from kedai.plans import answering as P
 from kedai.plans import ingest as I
@@ -37,7 +38,7 @@ from kedai.plans.common import VenueData
 from kedai.plans.responses import ResponseTable
 from kedai.session import work_path
 from kedai.sources import tables
-from kedai.sources.index_store import IndexStore
+from kedai.sources.index_store import PASSAGE_SCHEMA, IndexStore
 
 
 def default_embedder(settings: Settings = DEFAULT):
@@ -204,6 +205,30 @@ def refresh_index(spark: SparkSession, data_dir: str, embedder=None, index_path:
     return done.select("id", "content", "metadata", "embedding", "reused")
 
 
+def supersede_venues(spark: SparkSession, data_dir: str, embedder=None, index_path: str | None = None) -> DataFrame:
+    """Apply the deliveries day by day, so that the index keeps one current document per venue account.
+
+    ``replaced`` is the number of earlier documents of the account that were deleted.
+    """
+    v = VenueData(spark, data_dir)
+    store = IndexStore(spark, index_path or work_path(spark, "current_venues"))
+    day = F.to_date("delivered_at")
+    for (date,) in v.rows.select(day).distinct().orderBy(day).collect():
+        I.apply_delivery(store, v.rows.where(day == F.lit(date)), embedder or default_embedder(v.settings), v.settings)
+    account = I.account_of(F.col("source"), v.settings).alias("account")
+    records = C.clean_text(v.rows, v.settings).select(account).where("account is not null").groupBy("account").count()
+    current = store.merge().withColumn("account", I.account_of(F.col("metadata.source"), v.settings))
+    return current.join(records, "account", "left").select(
+        "id", "content", "metadata", "embedding", F.coalesce(F.col("count") - 1, F.lit(0)).alias("replaced"))
+
+
+def ingest_passages(spark: SparkSession, data_dir: str, embedder=None, index_path: str | None = None) -> DataFrame:
+    """Split every venue document into overlapping passages and index each with its own vector."""
+    v = VenueData(spark, data_dir)
+    store = IndexStore(spark, index_path or work_path(spark, "passage_index"), PASSAGE_SCHEMA)
+    return I.ingest_passages(store, v.documents, embedder or default_embedder(v.settings), v.settings)
+
+
 # ---------------------------------------------------------------- questions
 
 def validate_questions(spark: SparkSession, data_dir: str, max_length: int | None = None,
@@ -381,6 +406,18 @@ def hybrid_search(spark: SparkSession, data_dir: str, k: int = 5, depth: int = 1
     return fuse_ranks(v.candidates(depth), _keyword_hits(v, depth), k)
 
 
+def search_passages(spark: SparkSession, data_dir: str, k: int = 5, embedder=None, index_path: str | None = None) -> DataFrame:
+    """The venues whose best passage is nearest to each question, through a stored passage index."""
+    v = VenueData(spark, data_dir)
+    emb = embedder or default_embedder(v.settings)
+    path = index_path or work_path(spark, "passage_index")
+    store = IndexStore(spark, path, PASSAGE_SCHEMA)
+    if not store.exists():
+        ingest_passages(spark, data_dir, emb, path)
+    asked = materialize(_embed_queries(v.questions, emb, v.settings, index_model=store.info()["model"]))
+    return nearest_by_passage(asked, store.read(), k)
+
+
 def search_named_area(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The nearest venues within the area that each question names."""
     v = VenueData(spark, data_dir)
