@@ -2,7 +2,8 @@
 
 Markup is stripped and every block becomes a line.  Lines of menus, adverts and
 the like count as silent.  Where the text in a sliding window of lines surges,
-the main text starts; where it dives to nothing, the main text ends.
+the main text starts; where it dives to nothing, the main text ends.  Text that
+the page marks as an article weighs more than other text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ SILENT_NAMES = frozenset(
 )
 #: Elements that hold a page's main text.
 MAIN = frozenset(("article", "main"))
+#: How much more text weighs inside of them.
+MAIN_WEIGHT = 4
+#: Elements and names of elements whose own parts may be marked as articles, such as reader comments and teasers.
+LISTING = frozenset("aside comment comments promo promoted recommended related sidebar widget".split())
 #: Elements that start and end a line.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -76,7 +81,7 @@ class _Line(NamedTuple):
     silence: int
     #: Whether the line is inside a main element.
     inside: bool
-    #: Number of the innermost holder around the line.
+    #: Number of the outermost main element around the line, or else of the innermost holder.
     holder: int
 
 
@@ -92,8 +97,9 @@ class _Lines(HTMLParser):
         self._open: list[str] = []
         self._places: dict[str, list[int]] = {}
         self._holders = [0]
-        #: Place of the outermost silent element.
+        #: Place of the outermost silent element, and whether articles in it are silent as well.
         self._silent: int | None = None
+        self._listing = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -103,7 +109,10 @@ class _Lines(HTMLParser):
         self._text, self._linked = [], 0
 
     def _add(self, text: str, length: int) -> None:
-        self.lines.append(_Line(text, length, 0 if length else min(len(text), SILENCE), self._main > 0, self._holders[-1]))
+        self.lines.append(_Line(text, length, 0 if length else min(len(text), SILENCE), self._main > 0, self._holder()))
+
+    def _holder(self) -> int:
+        return self._outermost if self._main else self._holders[-1]
 
     def _last(self, tags: Iterable[str]) -> int:
         return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=-1)
@@ -111,7 +120,11 @@ class _Lines(HTMLParser):
     def _begin(self, tag: str) -> None:
         self._places.setdefault(tag, []).append(len(self._open))
         self._open.append(tag)
-        self._main += tag in MAIN
+        if tag in MAIN:
+            self._main += 1
+            if self._main == 1:
+                self._count += 1
+                self._outermost = self._count
         if tag in HOLDERS:
             self._count += 1
             self._holders.append(self._count)
@@ -125,7 +138,7 @@ class _Lines(HTMLParser):
             if tag in HOLDERS:
                 self._holders.pop()
         if self._silent is not None and self._silent >= place:
-            self._silent = None
+            self._silent, self._listing = None, False
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -141,32 +154,31 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         if tag in VOID or tag in ("html", "body"):
             return
-        if tag in MAIN:
+        if tag in MAIN and not self._listing:
             # An element before the article that was never closed does not hide it.
             self._silent = None
-        elif self._silent is None:
-            if self._is_silent(tag, attrs):
-                self._silent = len(self._open)
+        if self._silent is None and (names := self._silent_names(tag, attrs)):
+            if tag not in MAIN or tag == "article" and names & LISTING:
+                self._silent, self._listing = len(self._open), bool(names & LISTING)
                 if tag in PARTING:
-                    self.lines += [_Line("", 0, SILENCE, self._main > 0, self._holders[-1])] * WINDOW
-            elif tag == "a":
-                self._links += 1
+                    self.lines += [_Line("", 0, SILENCE, self._main > 0, self._holder())] * WINDOW
+        elif self._silent is None and tag == "a":
+            self._links += 1
         if self._silent is not None or tag in BLOCKS:
             self._begin(tag)
 
-    def _is_silent(self, tag, attrs) -> bool:
+    def _silent_names(self, tag, attrs) -> set[str]:
+        """The tag's own name and those of its class, id and role that mark it as silent."""
         if tag in SILENT:
-            return not (tag == "header" and self._main)
+            return set() if tag == "header" and self._main else {tag}
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        return any(n in SILENT_NAMES for name in names.split() for n in (name, *name.replace("_", "-").split("-")[:1]))
+        return {n for name in names.split() for n in (name, *name.replace("_", "-").split("-")[:1]) if n in SILENT_NAMES}
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
         if tag == "a" and self._silent is None:
             self._links = max(0, self._links - 1)
-        if tag in MAIN:
-            self._silent = None
         shields = () if tag in MAIN else _TABLE if tag in _TABLE_PARTS else SCOPES
         place = self._last((tag,))
         if place > self._last(s for s in shields if s != tag):
@@ -182,50 +194,49 @@ class _Lines(HTMLParser):
             self._add(data.strip(), 0)
 
 
-def _main_stretch(lines: list[_Line]) -> tuple[int, int]:
-    """First and last line of the main text.
+def _main_stretch(lines: list[_Line]) -> list[_Line]:
+    """The lines of the main text.
 
     It has the stretch with most text, and on both sides further stretches that
-    are longer than the silence before them or stand in the same element.
+    are longer than the silence before them or stand in the same element.  Text
+    inside an article and text outside of one do not belong together.
     """
     lengths = np.array([line.length for line in lines], np.int64)
     silence = np.array([line.silence for line in lines], np.int64)
+    inside = np.array([line.inside for line in lines], bool)
     heard = np.flatnonzero(lengths)
-    # A window without text lies between two stretches.
-    stretches = np.split(heard, np.flatnonzero(np.diff(heard) > WINDOW) + 1)
-    most = int(np.argmax([lengths[s].sum() for s in stretches]))
-    holders = {lines[i].holder for i in stretches[most]}
+    # A window without text lies between two stretches, or the border of an article.
+    dives = (np.diff(heard) > WINDOW) | (np.diff(inside[heard].astype(int)) != 0)
+    stretches = np.split(heard, np.flatnonzero(dives) + 1)
+    weights = lengths * np.where(inside, MAIN_WEIGHT, 1)
+    main = stretches[int(np.argmax([weights[s].sum() for s in stretches]))]
+    chosen = inside[main[0]]
+    holders = {lines[i].holder for i in main}
     gain = np.concatenate([[0], np.cumsum(lengths - silence)])
-    start, end = int(stretches[most][0]), int(stretches[most][-1])
-    for stretch in stretches[most + 1 :]:
+    start, end = int(main[0]), int(main[-1])
+    alike = [s for s in stretches if inside[s[0]] == chosen]
+    for stretch in (s for s in alike if s[0] > main[-1]):
         own = {lines[i].holder for i in stretch}
         if gain[stretch[-1] + 1] > gain[end + 1] or own & holders:
             end = int(stretch[-1])
             holders |= own
-    for stretch in reversed(stretches[:most]):
+    for stretch in (s for s in reversed(alike) if s[-1] < main[0]):
         own = {lines[i].holder for i in stretch}
         if gain[start] > gain[stretch[0]] or own & holders:
             start = int(stretch[0])
             holders |= own
-    return start, end
+    return [line for line in lines[start : end + 1] if line.length and line.inside == chosen]
 
 
 def main_text(html: str) -> str:
-    """The page's main text: its blocks joined by line feeds; empty if there is none.
-
-    If a page marks an article or main element, all text in it counts and none
-    outside of it.  Otherwise the stretch with most text does, with the
-    stretches that belong to the same text.
-    """
+    """The page's main text: its blocks joined by line feeds; empty if there is none."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = [line for line in parser.lines if line.length and line.inside]
-    if not lines and any(line.length for line in parser.lines):
-        start, end = _main_stretch(parser.lines)
-        lines = parser.lines[start : end + 1]
-    return "\n".join(line.text for line in lines if line.length)
+    if not any(line.length for line in parser.lines):
+        return ""
+    return "\n".join(line.text for line in _main_stretch(parser.lines))
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -34,6 +34,19 @@ def test_without_an_article_all_parts_of_the_text_stay():
     assert main_text(around.format(parts)) == "Before the advert.\nA part after the advert.\nEnd."
 
 
+def test_comments_and_teasers_marked_as_articles_are_left_out():
+    comments = "<div id='comments'><h3>2 comments</h3><article><p>A comment of many words.</p></article><article><p>Me too</p></article></div>"
+    teaser = "<article><p>Another story that you may like</p></article>"
+    page = "<main class='sidebar-right'><article><h1>Title</h1><p>The post.</p></article>{}</main>{}<p>Imprint and address of the site</p>"
+    for side in (f"<div class='sidebar'>{teaser}</div>", f"<aside>{teaser}</aside>", "<article class='comment odd'><p>Well said</p></article>"):
+        assert main_text(page.format(comments, side)) == "Title\nThe post."
+
+
+def test_long_text_outweighs_a_small_article():
+    text = "A paragraph of the page's own text, longer than any teaser."
+    assert main_text(f"<div><p>{text}</p><p>{text}</p></div><article><p>Read more</p></article>") == f"{text}\n{text}"
+
+
 def test_left_out_end_tags_end_silent_elements():
     assert main_text("<article><p class='ad'>Buy<p>First<p>Second</article>") == "First\nSecond"
     assert main_text("<p class='ad'>Buy<h2>Title</h2><p>First<p>Second") == "Title\nFirst\nSecond"
