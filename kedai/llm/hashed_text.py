@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _GENERATOR = np.random.Generator(np.random.PCG64(20_240_607))
-#: A random number for each byte at each of 64 places in a word; longer words wrap around.
+#: A random number for each byte at each of 64 places in a word.  Longer words use them again, times 3, 5 and so on.
 _PLACES = 64
 _BYTE_CODES = _GENERATOR.integers(0, 1 << 63, (_PLACES, 256), dtype=np.uint64)
 #: Odd factors that tell the members of an n-gram apart.
@@ -34,7 +34,10 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     used = data[starts[0] :]
     lengths = np.diff(starts, append=len(data))
     place = np.arange(len(used)) - np.repeat(starts - starts[0], lengths)
-    hashes = np.add.reduceat(_BYTE_CODES[place % _PLACES, used], starts - starts[0])
+    codes = _BYTE_CODES[place % _PLACES, used]
+    far = np.flatnonzero(place >= _PLACES)
+    codes[far] *= (2 * (place[far] // _PLACES) + 1).astype(np.uint64)
+    hashes = np.add.reduceat(codes, starts - starts[0])
     return hashes ^ (hashes >> np.uint64(29))
 
 

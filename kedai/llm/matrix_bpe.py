@@ -47,7 +47,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _ranges(chars: Iterable[str]) -> str:
+def ranges(chars: Iterable[str]) -> str:
     """The characters as the inside of a pattern's set."""
     runs = groupby(enumerate(sorted(map(ord, chars))), lambda item: item[1] - item[0])
     ends = [(run[0][1], run[-1][1]) for run in (list(run) for _, run in runs)]
@@ -68,12 +68,12 @@ def split_patterns() -> tuple[str, str, str, str]:
     for name, pattern in CLASSES.items():
         matcher = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=single, special_tokens={})
         members = set(bytes(matcher.encode_ordinary(every)).decode())
-        exact[name] = _ranges(members)
+        exact[name] = ranges(members)
         differing |= members ^ set(regex.findall(pattern, every))
     fast, plain = SPLIT.format(**CLASSES), SPLIT.format(**exact)
     if not differing:
         return fast, plain, "(?!)", "(?!)"
-    return fast, plain, f"[{_ranges(differing)}]", f"[{min(differing)}-\U0010ffff]"
+    return fast, plain, f"[{ranges(differing)}]", f"[{min(differing)}-\U0010ffff]"
 
 
 class PairTable:

@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 from unicodedata import normalize
 
 import numpy as np
@@ -22,8 +23,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from kedai.llm.batches import by_size, texts
+from kedai.llm.matrix_bpe import CLASSES, ranges
 from kedai.llm.packing import byte_characters
 from kedai.session import ship_package
 
@@ -32,14 +37,51 @@ REMEMBERED_WORDS = 200_000
 #: Pairs of tokens whose compatibility a worker remembers.
 REMEMBERED_PAIRS = 300_000
 
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Splits a text into words; the names stand for classes of characters.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{number}]|[^{space}{letter}{number}]+"
+#: Characters after the Latin, Greek and Cyrillic scripts; only among these do libraries differ.
+_FAR = re.compile("[\u0530-\U0010ffff]")
 _ENDLESS = 1 << 60
 
 
+class SplitRules(NamedTuple):
+    """A fast and an exact pattern for words, one that finds the characters on which they differ, and the lower case of
+    letters that Python does not change in the same way."""
+
+    fast: str
+    exact: str
+    differing: str
+    lower: dict[int, str]
+
+
+@lru_cache(maxsize=1)
+def split_rules() -> SplitRules:
+    """How the tokenizers library splits texts.
+
+    Libraries know different versions of Unicode, so the exact pattern spells
+    out which characters this one takes for letters and numbers.
+    """
+    every = [*map(chr, range(0xD800)), *map(chr, range(0xE000, 0x110000))]
+    exact, differing = {}, set()
+    for name, pattern in CLASSES.items():
+        pieces = Split(Regex(f"{pattern}+"), "removed", invert=True).pre_tokenize_str("".join(every))
+        members = {char for piece, _ in pieces for char in piece}
+        exact[name] = ranges(members)
+        differing |= members ^ set(regex.findall(pattern, "".join(every)))
+    lower = Lowercase().normalize_str("\n".join(every)).split("\n")
+    every.remove("\n")
+    changed = {ord(char): own for char, own in zip(every, filter(None, lower), strict=True) if own != char.lower()}
+    return SplitRules(
+        _WORDS.format(**CLASSES), _WORDS.format(**exact), f"[{ranges(differing)}]" if differing else "(?!)", changed)
+
+
 class WordBpe:
     """A tokenizer file's lower-casing BPE over byte characters, with a suffix that marks the end of a word."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, rules: SplitRules | None = None):
+        rules = rules or split_rules()
+        self._fast, self._exact, self._differing = map(regex.compile, rules[:3])
+        self._lower = rules.lower
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
@@ -126,10 +168,13 @@ class WordBpe:
         parts = self._special_pattern.split(text)
         return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self._words(part))]
 
-    @staticmethod
-    def _words(text: str) -> list[str]:
+    def _words(self, text: str) -> list[str]:
         # A capital sigma becomes the same letter everywhere, also at the end of a word.
-        return _WORDS.findall(normalize("NFC", text).replace("Σ", "σ").lower())
+        plain = normalize("NFC", text).replace("Σ", "σ")
+        if not _FAR.search(plain):
+            return self._fast.findall(plain.lower())
+        plain = plain.translate(self._lower).lower()
+        return (self._exact if self._differing.search(plain) else self._fast).findall(plain)
 
     def encode(self, batch: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -142,9 +187,15 @@ class WordBpe:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), "<i4") for text in words]
 
 
-@lru_cache(maxsize=1)
-def _bpe(tokenizer_json: str) -> WordBpe:
-    return WordBpe(tokenizer_json)
+_made: dict[str, WordBpe] = {}
+
+
+def _bpe(tokenizer_json: str, rules: SplitRules) -> WordBpe:
+    """The worker's tokenizer, made once for a file."""
+    if tokenizer_json not in _made:
+        _made.clear()
+        _made[tokenizer_json] = WordBpe(tokenizer_json, rules)
+    return _made[tokenizer_json]
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,11 +203,12 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     ship_package(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = file.read()
+    rules = split_rules()
     source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("the text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "the text"):
-            ids = _bpe(spec).encode(texts(batch, "the text"))
+            ids = _bpe(spec, rules).encode(texts(batch, "the text"))
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], [id_col, "ids"])

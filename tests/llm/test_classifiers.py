@@ -64,3 +64,11 @@ def test_text_statistics_match_plain_counts():
     draw = random.Random(2)
     made = [t or "" for t in ODD] + ["".join(draw.choices(["a", "b ", " ", "\n", "é", "#", " ", "\t", "<"], k=draw.randint(0, 80))) for _ in range(3000)]
     assert [quality_rules.text_statistics(t) for t in made] == [plain_statistics(t) for t in made]
+
+
+def test_long_words_that_differ_are_no_repeats():
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdefgh", k=200)) for _ in range(5)]
+    swapped = [w[64] + w[1:64] + w[0] + w[65:] if w[0] != w[64] else "x" + w for w in words]
+    assert quality_rules.text_statistics(" ".join(words + ["-"] + swapped))[4] == 0
+    assert quality_rules.text_statistics(" ".join(words + ["-"] + words))[4] == 10

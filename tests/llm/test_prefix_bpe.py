@@ -23,6 +23,18 @@ def test_round_trip_equals_the_tokenizers_library(documents, tokenizer_dir):
         assert row.ids == ids and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_split_as_the_library_does(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        bpe = WordBpe(file.read())
+    # The ideographs' and the private ranges are alike throughout.
+    chars = [chr(c) for c in [*range(0x3500), *range(0x4D00, 0x4F00), *range(0x9F00, 0xD800), *range(0xF800, 0x20000), *range(0x2A600, 0x32500)]]
+    made = [f"a{c}b1" for c in chars]
+    expected = [e.ids for e in tokenizer.encode_batch(made, add_special_tokens=False)]
+    assert [char for char, ids, wanted in zip(chars, bpe.encode(made), expected) if ids.tolist() != wanted] == []
+
+
 def test_forgetting_words_changes_nothing(tokenizer_dir, monkeypatch):
     with open(f"{tokenizer_dir}/word_bpe_49k.json", encoding="utf-8") as file:
         bpe = WordBpe(file.read())
