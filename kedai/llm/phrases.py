@@ -27,9 +27,9 @@ from kedai.session import ship_package, work_path
 
 MAX_WORDS = 3
 #: Words that a task counts before it writes its automata.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 2_000_000
 #: States in a range of prefixes, before automata are united.
-RANGE_STATES = 1_500_000
+RANGE_STATES = 1_000_000
 #: Borders that each automaton proposes; how even the ranges are depends on them, but no result.
 PROPOSED_BORDERS = 64
 #: Bytes of a border's word.
