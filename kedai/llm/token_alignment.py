@@ -29,6 +29,8 @@ from kedai.llm.matrix_bpe import MatrixBpe, split_patterns
 from kedai.llm.packing import LONG_RUN, byte_level_encoding
 from kedai.session import ship_package
 
+#: Bytes of texts that are encoded together; a longer text comes alone.
+BATCH_BYTES = 2 << 20
 #: Bytes of text whose links are found at once; a longer group comes alone.
 SLICE_BYTES = 1 << 20
 
@@ -221,7 +223,7 @@ def align(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_i
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "the text"):
+        for batch in by_size(batches, "the text", BATCH_BYTES):
             columns = _pair(*files).align(texts(batch, "the text"))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(c.cast(f.type) for c, f in zip(columns, list(arrow)[1:]))], schema=arrow)
 
