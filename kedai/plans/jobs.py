@@ -16,12 +16,14 @@ from kedai.functions.screening import tier_label
 from kedai.functions.text import is_blank
 from kedai.models.embedders import HashingEmbedder
 from kedai.models.generators import ExtractiveGenerator
+from kedai.models.http_embedder import HttpEmbedder, text_measures
 from kedai.operators import answers as A
 from kedai.operators import corpus as C
 from kedai.operators import reports as R
 from kedai.operators import retrieval as RT
 from kedai.operators import screening as S
 from kedai.operators import usage as U
+from kedai.operators.active_clients import DailyClients
 from kedai.operators.bounded import close_pairs
 from kedai.operators.context import assemble_context as _assemble, collect_sources as _collect
 from kedai.operators.ivf import CellIndex, approx_topk as _approx, fit_ivf_cells as _fit_cells
@@ -172,6 +174,13 @@ def _index_model(spark: SparkSession, index_path: str | None) -> str | None:
     return IndexStore(spark, index_path).info()["model"] if index_path else None
 
 
+def embed_over_http(spark: SparkSession, data_dir: str, embedder: HttpEmbedder | None = None) -> DataFrame:
+    """Embed every document through a hosted service's JSON requests; a stand-in takes its place unless one is given."""
+    v = VenueData(spark, data_dir)
+    client = embedder or HttpEmbedder("", "text-measures", "no key needed", dim=3, send=text_measures)
+    return _embed_passages(v.documents, client, v.settings)
+
+
 def embed_queries(spark: SparkSession, data_dir: str, embedder=None, index_path: str | None = None) -> DataFrame:
     """Embed all questions; with ``index_path``, only by the model that embedded that index."""
     v = VenueData(spark, data_dir)
@@ -635,6 +644,13 @@ def distinct_clients_daily_approx(spark: SparkSession, data_dir: str) -> DataFra
     return R.distinct_clients_daily_approx(VenueData(spark, data_dir).requests)
 
 
+def active_clients_rolling(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Clients active in the 1, 7 and 28 days up to each day, estimated from stored daily summaries."""
+    daily = DailyClients(spark, path or work_path(spark, "daily_clients"))
+    daily.add("log", VenueData(spark, data_dir).requests)
+    return daily.active()
+
+
 def request_gate_status(spark: SparkSession, data_dir: str) -> DataFrame:
     v = VenueData(spark, data_dir)
     return U.request_gates(v.requests, v.settings).select("request_id", "client", "status", "reason")
@@ -666,6 +682,25 @@ def hourly_request_counts_stream(spark: SparkSession, data_dir: str, base_path:
                              name_glob=f"{tables.CHAT_REQUESTS}.parquet")
 
 
+def client_sessions_stream(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
+    """Each client's visits, with pauses under 30 minutes, grouped as the log streams in."""
+    from kedai.streaming.sessions import run_client_visits
+
+    VenueData(spark, data_dir)
+    return run_client_visits(spark, data_dir, base_path or work_path(spark, "visits_stream"),
+                             name_glob=f"{tables.CHAT_REQUESTS}.parquet")
+
+
+def unanswered_questions_stream(spark: SparkSession, data_dir: str, base_path: str | None = None) -> DataFrame:
+    """Each question's first successful answer within a day, matched as both tables stream in."""
+    from kedai.streaming.waits import run_answer_waits
+
+    VenueData(spark, data_dir)
+    return run_answer_waits(spark, tables.stream_path(data_dir, tables.ASKED_QUESTIONS),
+                            tables.stream_path(data_dir, tables.DRAFT_ANSWERS),
+                            base_path or work_path(spark, "waits_stream"))
+
+
 def answer_stream(spark: SparkSession, data_dir: str, base_path: str | None = None,
                   embedder=None, generator=None) -> DataFrame:
     """Gate and answer the streamed request log against an index of the venue records.

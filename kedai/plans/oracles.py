@@ -485,6 +485,28 @@ SELECT b.tier, b.questions, b.cut AS best_cut, b.f1 AS best_f1,
         FROM totals t LEFT JOIN judged j ON j.tier = t.tier WHERE t.tier = b.tier) AS current_f1
 FROM best b WHERE place = 1"""
 
+CLIENT_VISITS_SQL = f"""
+WITH requests AS (SELECT DISTINCT request_id, ts, {_CLIENT} AS client FROM chat_requests),
+starts AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w >= INTERVAL 30 MINUTE, true) AS first FROM requests
+  WINDOW w AS (PARTITION BY client ORDER BY ts, request_id)),
+visits AS (SELECT *, sum(CAST(first AS INTEGER)) OVER (PARTITION BY client ORDER BY ts, request_id) AS visit FROM starts)
+SELECT client, min(ts) AS session_start, max(ts) AS last_request, count(*) AS requests FROM visits GROUP BY client, visit"""
+
+FIRST_ANSWER_WAITS_SQL = """
+SELECT q.query_id, count(a.answer_id) > 0 AS answered,
+       arg_min(a.answer_id, (a.generated_at, a.answer_id)) AS answer_id,
+       (epoch_us(min(a.generated_at)) - epoch_us(any_value(q.asked_at))) / 1e6 AS wait_seconds
+FROM asked_questions q LEFT JOIN draft_answers a
+  ON a.query_id = q.query_id AND a.error_kind IS NULL
+ AND a.generated_at BETWEEN q.asked_at AND q.asked_at + INTERVAL 24 HOUR
+GROUP BY q.query_id"""
+
+DOCUMENT_TEXT_MEASURES_SQL = f"""
+SELECT id, CAST([length(t), length(t) - length(replace(t, ' ', '')), length(t) - length(replace(t, chr(10), ''))] AS FLOAT[]) AS embedding
+FROM (SELECT id, 'passage: ' || content AS t FROM ({VENUE_DOCUMENTS_SQL}))"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "keyword_search": KEYWORD_MATCHES_SQL,
     "hybrid_search": FUSED_MATCHES_SQL,
@@ -529,6 +551,9 @@ ORACLE_SQL: dict[str, str] = {
     "resolve_clients": REQUEST_CLIENTS_SQL,
     "dedupe_request_log": DISTINCT_REQUEST_LOG_SQL,
     "daily_quota": DAILY_QUOTA_DECISIONS_SQL,
+    "client_sessions_stream": CLIENT_VISITS_SQL,
+    "unanswered_questions_stream": FIRST_ANSWER_WAITS_SQL,
+    "embed_over_http": DOCUMENT_TEXT_MEASURES_SQL,
     "late_request_report": LATE_LINES_BY_DAY_SQL,
     "distinct_clients_daily_approx": DAILY_DISTINCT_CLIENTS_SQL,
 }

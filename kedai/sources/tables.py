@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table as a pattern that matches it alone, since a stream can't be opened on the path of a single file."""
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
