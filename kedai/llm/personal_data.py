@@ -2,7 +2,8 @@
 
 Everything is a Spark column expression.  Patterns use possessive repeats and
 start only where a run of their first characters starts, so that long texts are
-read in linear time.
+read in linear time.  Positions and pieces of texts with many finds are put
+together in blocks, since Spark copies an array or text whole to add to it.
 """
 
 from __future__ import annotations
@@ -123,31 +124,73 @@ MORE_KINDS = (
 KIND_ORDER = ("email", "ip", "card", "phone", "iban", "ssn")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once even if inner functions read it for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(block, first)`` for consecutive blocks of the array, about as many as a block has elements."""
+
+    def cut(width: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), width)
+        return F.transform(firsts, lambda first: use(F.slice(values, first + 1, width), first))
+
+    return _with(F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int"), cut)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element the sum or maximum, as ``combine`` says, of all up to it; none is below 0."""
+    last = lambda done: F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))
+    add = lambda done, value: F.concat(done, F.array(combine(last(done), value)))
+    nothing = F.array().cast("array<int>")
+    alone = _with(values, lambda v: _blocks(v, lambda block, first: F.aggregate(block, nothing, add)))
+
+    def join(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: add(done, last(block)))
+        shift = lambda before: F.transform(blocks, lambda block, i: F.transform(block, lambda v: combine(F.get(before, i), v)))
+        return F.flatten(_with(before, shift))
+
+    return _with(alone, join)
+
+
 def _found(text: Column, kind: Kind) -> Column:
     """All spans of one kind; the lengths of matches and of the texts between them give the positions."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    between = F.transform(F.split(text, kind.pattern, -1), F.length)
+    pairs = F.zip_with(
+        matches, F.split(text, kind.pattern, -1), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+
+    def placed(pairs: Column) -> Column:
+        ends = _running(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["value"])), lambda a, b: a + b)
+        spans = F.zip_with(pairs, ends, lambda p, end: F.struct(p["value"].alias("value"), p["gap"].alias("gap"), end.alias("end")))
+        numbered = F.transform(spans, lambda s, i: s.withField("number", i))
+        return F.transform(F.filter(numbered, lambda s: kind.check(s["value"])), lambda s: scored(s, pairs))
+
+    def scored(span: Column, pairs: Column) -> Column:
+        # A match has two characters or more, so the text that counts reaches back over few of them.
+        first = F.greatest(span["number"] - CONTEXT_CHARS // 2, F.lit(0))
+        earlier = F.transform(
+            F.slice(pairs, first + 1, span["number"] - first), lambda p: F.right(F.concat(p["gap"], p["value"]), F.lit(CONTEXT_CHARS)))
+        near = F.when(F.length(span["gap"]) >= CONTEXT_CHARS, span["gap"]).otherwise(F.concat(F.array_join(earlier, ""), span["gap"]))
+        bonus = F.when(F.lower(F.right(near, F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
+        return F.struct(
+            F.lit(kind.name).alias("kind"), (span["end"] - F.length(span["value"])).alias("start"), span["end"].alias("end"),
+            F.least(F.lit(kind.score) + bonus, F.lit(1.0)).alias("score"))
+
+    found = _with(F.filter(pairs, lambda p: p["value"].isNotNull()), placed)
+    return F.when(text.rlike(kind.needs), found).otherwise(F.array().cast(SPAN))
 
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(matches, between, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    nothing = F.struct(F.lit(0).alias("at"), F.lit(None).cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
-    nothing = nothing.withField("spans", F.array().cast("array<struct<start:int,end:int,value:string>>"))
-    placed = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), nothing, place)["spans"]
-    confirmed = F.filter(placed, lambda span: kind.check(span["value"]))
+def _apart(spans: Column, known: Column) -> Column:
+    """The spans that overlap none of the known ones, which are in order and don't overlap each other."""
 
-    def scored(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.lower(F.substring(text, first + 1, span["start"] - first))
-        bonus = F.when(before.rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
-        score = F.least(F.lit(kind.score) + bonus, F.lit(1.0))
-        return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
+    def free(span: Column, known: Column) -> Column:
+        # Binary search: how many known spans end before this one starts.
+        halve = lambda at, step: F.when(F.get(known, at + step - 1)["end"] <= span["start"], at + step).otherwise(at)
+        following = F.aggregate(F.array(*(F.lit(1 << bit) for bit in reversed(range(31)))), F.lit(0), halve)
+        return F.coalesce(F.get(known, following)["start"] >= span["end"], F.lit(True))
 
-    return F.when(text.rlike(kind.needs), F.transform(confirmed, scored)).otherwise(F.array().cast(SPAN))
+    return _with(known, lambda known: F.filter(spans, lambda span: free(span, known)))
 
 
 def _ordered(spans: Column) -> Column:
@@ -173,13 +216,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     with_base = docs.withColumn("base_spans", F.when(relevant, _ordered(base)).otherwise(nothing))
 
     def merged(known: Column, kind: Kind) -> Column:
-        def new(span: Column) -> Column:
-            overlaps = F.exists(
-                known, lambda k: (k["kind"] == span["kind"]) & (k["start"] < span["end"]) & (span["start"] < k["end"])
-            )
-            return (span["score"] >= MIN_SCORE) & ~overlaps
-
-        return F.concat(known, F.filter(_found(text, kind), new))
+        likely = F.filter(_found(text, kind), lambda span: span["score"] >= MIN_SCORE)
+        alike = F.transform(F.filter(known, lambda k: k["kind"] == kind.name), lambda k: F.struct(k["start"], k["end"]))
+        return F.concat(known, _apart(likely, F.array_sort(alike)))
 
     found = with_base.withColumn("spans", F.col("base_spans"))
     for kind in MORE_KINDS:
@@ -195,11 +234,23 @@ def spans_text(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
 
-    def step(done: Column, span: Column) -> Column:
-        piece = F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        end = F.greatest(done["at"], span["end"])
-        return F.struct(F.when(span["start"] >= done["at"], piece).otherwise(done["text"]).alias("text"), end.alias("at"))
+    def replaced(spans: Column, reached: Column) -> Column:
+        """``reached``: how far the spans up to each one reach."""
+        before = lambda i: F.coalesce(F.get(reached, i - 1), F.lit(0))
+        starts = F.transform(spans, lambda s, i: F.struct(before(i).alias("after"), s["start"].alias("start"), s["kind"].alias("kind")))
+        apart = F.filter(starts, lambda s: s["start"] >= s["after"])
+        rest = F.substring(text, F.element_at(reached, -1) + 1, F.length(text))
+        return F.concat(F.array_join(_with(apart, lambda apart: _blocks(apart, lambda block, first: joined(block))), ""), rest)
+
+    def joined(block: Column) -> Column:
+        start, end = F.get(block, 0)["after"], F.element_at(block, -1)["start"]
+
+        def pieces(part: Column) -> Column:
+            gap = lambda s: F.substring(part["text"], s["after"] - part["at"] + 1, s["start"] - s["after"])
+            return F.array_join(F.transform(block, lambda s: F.concat(gap(s), F.lit("<"), s["kind"], F.lit(">"))), "")
+
+        return _with(F.struct(F.substring(text, start + 1, end - start).alias("text"), start.alias("at")), pieces)
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    reached = lambda spans: _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    changed = _with(spans, lambda spans: _with(reached(spans), lambda reached: replaced(spans, reached)))
+    return F.when(F.size(spans) > 0, changed).otherwise(text)

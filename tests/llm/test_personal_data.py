@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,20 @@ def test_empty_table_and_clashing_columns(documents):
     docs = documents(["a.b@c.de"]).withColumn("spans", F.lit("old")).withColumn("at", F.lit(1))
     assert find_personal_data(docs).select(spans_text(F.col("spans"))).first()[0] == "email:0:8"
     assert find_personal_data(documents([])).count() == 0
+
+
+def test_long_text_with_very_many_finds(documents):
+    made = "".join(f"write to user{i}@mail{i % 7}.example or call (316) 555-{i % 10_000:04d}, é " for i in range(30_000))
+    started = time.monotonic()
+    found = find_personal_data(documents([made])).withColumn("clean", redact(F.col("text"), F.col("spans")))
+    row = found.select(spans_text(F.col("base_spans")), F.size("spans"), "clean").first()
+    assert time.monotonic() - started < 60
+    assert row[0] == base(made)
+    assert row[1] == 60_000
+    assert row[2] == "write to <email> or call <phone>, é " * 30_000
+
+
+def test_context_reaches_back_over_earlier_finds(documents):
+    made = ["call 316-555-2121 316-555-2122 316-555-2123 316-555-2124", "é" * 50 + " call 316-555-2121", "call " + "é" * 40 + " 316-555-2121"]
+    rows = find_personal_data(documents(made)).orderBy("doc_id").select(F.size("spans")).collect()
+    assert [r[0] for r in rows] == [3, 1, 0]
