@@ -104,6 +104,64 @@ Attribution 4.0 International Public License ("Public License").
 }
 
 
+NOTICES = {
+    "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+    "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": ["MIT"],
+    "Licensed under Apache-2.0.": ["Apache-2.0"],
+    "The code is licensed under the GPLv3": ["GPL-3.0"],
+    "It is licensed under the GPLv2+.": ["GPL-2.0-or-later"],
+    "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+    """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+""": ["Apache-2.0"],
+    """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+""" + GNU.format(":", "", ",", 3): ["GPL-3.0"],
+    """This work is licensed under a Creative Commons
+Attribution-NonCommercial-ShareAlike 4.0 International License.""": ["CC-BY-NC-SA"],
+    "This work is licensed under CC BY-ND 4.0.": ["CC-BY-ND"],
+    "Licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License (CC BY-ND 4.0).": ["CC-BY-ND"],
+    "The data is released under CC0 1.0 Universal.": ["CC0-1.0"],
+    """To the extent possible under law, the author has waived all copyright
+and related or neighboring rights to this work.""": ["CC0-1.0"],
+    """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/""": ["EPL-2.0"],
+    """Distributed under the Boost Software License, Version 1.0.
+   (See accompanying file LICENSE_1_0.txt or copy at
+         https://www.boost.org/LICENSE_1_0.txt)""": ["BSL-1.0"],
+    """This software is provided 'as-is', without any express or implied
+warranty.  In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""": ["Zlib"],
+    """Permission to use, copy, modify, and/or distribute this software for
+any purpose with or without fee is hereby granted.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES""": ["0BSD"],
+    "This project is not released under the MIT License.": [],
+    "The fonts aren't licensed under the Apache License, Version 2.0.": [],
+    "It is licensed not only under the MIT License.": ["MIT"],
+    "Most students are under the MIT dome; a licence is not needed.": [],
+}
+
+
+@pytest.mark.parametrize("text", NOTICES)
+def test_usual_notices_and_denials(text):
+    assert match_rules(sentence_ids(text)) == NOTICES[text]
+
+
+def test_clashing_columns(documents):
+    docs = documents(["Released under the MIT License."]).selectExpr("*", "1 as licenses", "2 as sentence_ids", "3 as `the text`")
+    assert find_licenses(docs).first().licenses == ["MIT"]
+
+
 @pytest.mark.parametrize("licence", STANDARD)
 @pytest.mark.parametrize("margin", ["", "    ", " * ", "# ", "// "])
 def test_standard_texts_in_their_usual_wrapping(licence, margin):
