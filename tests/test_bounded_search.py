@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kedai.operators.bounded import bounded_topk, close_pairs, pairs_to_compare, place_documents
+from kedai.operators import bounded
+from kedai.operators.bounded import bounded_topk, bounded_topk_within, close_pairs, pairs_to_compare, place_documents
 from kedai.operators.retrieval import mmr_retrieve, similarity_topk
 from kedai.operators.search import exact_sq_dist
 
@@ -39,6 +40,25 @@ def test_equals_comparing_everything(spark, spread, k):
     assert set(map(tuple, found.collect())) == nearest(questions, docs, k)
 
 
+def test_large_groups_are_searched_through_cells_of_their_own(spark, monkeypatch):
+    docs, questions = vectors(300, 15, 2), vectors(40, 18, 3)
+    grouped = table(spark, docs, "id").withColumn("g", F.when(F.col("id") < 200, "large").otherwise("small"))
+    asked = table(spark, questions, "query_id").withColumn("g", F.explode(F.array(F.lit("large"), F.lit("small"))))
+    searched = []
+    monkeypatch.setattr(bounded, "bounded_topk", lambda *a: searched.append(bounded_topk(*a, tile_rows=20, block_rows=16)) or searched[-1])
+    found = bounded_topk_within(asked, grouped, 4, "g", large_rows=150)
+    assert set(map(tuple, found.collect())) == nearest(questions, docs, 4) and len(searched) == 1
+
+
+def test_many_questions_meet_few_documents_of_mixed_topics(spark):
+    # Half of the topics are small and would share a cell if centres were drawn by frequency.
+    docs = np.concatenate([vectors(1500, 3, 2), vectors(300, 60, 4)])
+    placed, cells = place_documents(table(spark, docs, "id").where("embedding is not null"), 100)
+    assert np.median(cells.radii[cells.counts > 0]) < 0.5 and placed.count() == len(docs)
+    reached = cells.within(docs.astype(float), np.full(len(docs), 0.2)) @ cells.counts
+    assert reached.mean() < 0.45 * len(docs)
+
+
 def test_few_pairs_are_compared(spark):
     docs, questions = vectors(2000, 20, 2), vectors(100, 20, 3)
     placed, cells = place_documents(table(spark, docs, "id").where("embedding is not null"), 40)
