@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kedai.operators import bounded
-from kedai.operators.bounded import bounded_topk, bounded_topk_within, close_pairs, pairs_to_compare, place_documents
+from kedai.operators.bounded import Cells, _Tile, bounded_topk, bounded_topk_within, close_pairs, pairs_to_compare, place_documents
 from kedai.operators.retrieval import mmr_retrieve, similarity_topk
 from kedai.operators.search import exact_sq_dist
 
@@ -68,6 +68,22 @@ def test_few_pairs_are_compared(spark):
     assert later + first < 0.3 * len(docs) * len(questions)
 
 
+@pytest.mark.parametrize("offset", [0.0, 3000.0])
+def test_documents_that_lean_away_from_a_question_are_not_compared(monkeypatch, offset):
+    # Topics are hardly farther apart than their documents and questions are from their centres.
+    docs, questions = (vectors(n, 20, seed, 0.7, dim=64)[n // 8 :].astype(float) + offset for n, seed in ((3000, 2), (400, 3)))
+    centres = np.random.default_rng(1).normal(size=(20, 64)) + offset
+    cells = Cells(centres, np.zeros(20, np.int64), np.zeros(20))
+    (cell, _), (homes, _) = cells.nearest(docs), cells.nearest(questions)
+    tile = _Tile(cells, np.arange(len(docs)), docs, cell, 3)
+    compared, reaching = [], _Tile.reaching
+    monkeypatch.setattr(_Tile, "reaching", lambda self, piece, *a: compared.append(
+        len(found := reaching(self, piece, *a)) * (self.piece_ends[piece] - self.piece_starts[piece])) or found)
+    q, d, score = tile.nearest(np.arange(len(questions)), questions, np.full(len(questions), np.inf), homes)
+    assert {(a, b, c) for a, b, c in zip(q, d, score)} == {(q, d, score) for q, _, d, score in nearest(questions, docs, 3)}
+    assert sum(compared) < 0.2 * len(docs) * len(questions)
+
+
 @pytest.mark.parametrize("tile_rows", [30, 5000])
 def test_close_pairs_equal_comparing_everything(spark, tile_rows):
     docs = vectors(400, 30, 5, 0.02)
