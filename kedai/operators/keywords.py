@@ -77,6 +77,9 @@ class KeywordIndex:
     def build(cls, docs: DataFrame, path: str, depth: int = 15, tile_documents: int = TILE_DOCUMENTS) -> KeywordIndex:
         """Index ``docs`` (``id, words``, an array) in new tables under ``path``; an index is never overwritten."""
         spark = docs.sparkSession
+        # Several steps read the words, and splitting texts takes longer than reading them.
+        docs.select("id", "words").write.mode("errorifexists").parquet(f"{path}/documents")
+        docs = spark.read.schema("id long, words array<string>").parquet(f"{path}/documents")
         n, mean = docs.agg(F.count("id"), F.avg(F.size("words"))).first()
         counts = docs.select("id", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy(
             "id", "length", "word").agg(F.count("*").alias("f"))

@@ -71,3 +71,16 @@ def test_equal_sums_go_to_the_better_vector_rank(spark):
     hits = lambda rows: spark.createDataFrame([(1, rank, id) for rank, id in rows], "query_id long, rank int, id long")
     fused = fuse_ranks(hits([(2, 10), (7, 11), (9, 12)]), hits([(7, 10), (2, 11), (9, 13)]), 4).orderBy("rank").collect()
     assert [(r.id, r.vector_rank, r.keyword_rank) for r in fused] == [(10, 2, 7), (11, 7, 2), (12, 9, None), (13, None, 9)]
+
+
+def test_texts_are_split_once(spark, tmp_path):
+    split = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def words(text):
+        split.add(1)
+        return text.split()
+
+    rows = spark.createDataFrame([(i, f"kopi susu {i % 7}") for i in range(50)], "id long, text string")
+    KeywordIndex.build(rows.select("id", words("text").alias("words")), str(tmp_path / "index"), tile_documents=20)
+    assert split.value == 50
