@@ -84,6 +84,15 @@ def test_documents_that_lean_away_from_a_question_are_not_compared(monkeypatch,
     assert sum(compared) < 0.2 * len(docs) * len(questions)
 
 
+def test_equal_documents_are_found_at_distance_zero():
+    # Rounding must not put a centre farther from a question than the documents that both are equal to.
+    for vector in np.random.default_rng(4).normal(size=(200, 64)):
+        cells = Cells(vector[None], np.array([9]), np.zeros(1))
+        tile = _Tile(cells, np.arange(9), np.repeat(vector[None], 9, 0), np.zeros(9, np.int64), 3)
+        _, found, _ = tile.nearest(np.array([1]), vector[None], np.zeros(1), np.zeros(1, np.int64))
+        assert found.tolist() == [0, 1, 2]
+
+
 @pytest.mark.parametrize("tile_rows", [30, 5000])
 def test_close_pairs_equal_comparing_everything(spark, tile_rows):
     docs = vectors(400, 30, 5, 0.02)
