@@ -68,6 +68,14 @@ def test_few_pairs_are_compared(spark):
     assert later + first < 0.3 * len(docs) * len(questions)
 
 
+def test_few_far_documents_do_not_send_questions_to_every_tile(spark):
+    docs, questions = vectors(6000, 20, 2, dim=64)[750:], vectors(100, 20, 3, dim=64)
+    docs[::70] += 0.9 * np.random.default_rng(5).normal(size=docs[::70].shape).astype(np.float32)
+    placed, cells = place_documents(table(spark, docs, "id").where("embedding is not null"), 20)
+    _, rest = pairs_to_compare(table(spark, questions, "query_id").where("embedding is not null"), placed, cells, 5, 300, 100)
+    assert (rest.select(F.sum(F.size("qs") * F.size("ds"))).first()[0] or 0) < 0.03 * len(docs) * len(questions)
+
+
 @pytest.mark.parametrize("offset", [0.0, 3000.0])
 def test_documents_that_lean_away_from_a_question_are_not_compared(monkeypatch, offset):
     # Topics are hardly farther apart than their documents and questions are from their centres.
