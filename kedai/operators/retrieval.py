search_named_area: place documents and questions in areas once

Symptom: The cost of search_named_area rose with the tables and again with each service area that is large enough to be searched through cells of its own.
Evidence: Spark's event log (6 cores, 5 GB) with 400,000 venues and 160,000 questions: each such area read all venue texts and vectors again, joined them and looked for area names, for every step of its search. The run took 546 task seconds and 293 CPU seconds in Spark and shuffled 1773 MB. With 100,000 venues, where no area is that large, it took 149 and 67 seconds and 237 MB.
Fix: The joined documents and the questions with their areas are written to the checkpoint folder once, and all areas search those.
Effect: at 1 GB of input CPU 1639 -> 1199 s, shuffle 9.86 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 0.44 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7741 -> 5272 s, shuffle 64.97 -> 36.41 GB, spill 0.00 -> 0.00 GB, read 46.90 -> 2.66 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 795 -> 795 MB; with hot keys, at 1 GB of input CPU 1568 -> 1269 s, shuffle 9.86 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 0.44 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from kedai.config import DEFAULT, Settings
 from kedai.operators.bounded import bounded_topk, bounded_topk_within
 from kedai.operators.reports import named_areas
-from kedai.session import ship_package
+from kedai.session import checkpoint_root, ship_package
 
 
 def similarity_topk(questions: DataFrame, docs: DataFrame, k: int = 5,
@@ -32,10 +32,13 @@ def named_area_topk(questions: DataFrame, docs: DataFrame, k: int = 5, settings:
     embedding``.  Documents are grouped by the areas that they lie in, so a
     question only meets the groups that share one of its own.
     """
-    placed = docs.select("id", "embedding", F.array_join(F.array_sort(named_areas(F.col("location"), settings)), ",").alias("areas"))
+    checkpoint_root(docs.sparkSession)
+    # The search reads both tables several times for each large group.
+    placed = docs.select(
+        "id", "embedding", F.array_join(F.array_sort(named_areas(F.col("location"), settings)), ",").alias("areas")).checkpoint()
     # One row for each combination of service areas that occurs.
     groups = [row[0] for row in placed.where("areas != ''").select("areas").distinct().collect()]
-    named = questions.select("query_id", "embedding", named_areas(F.col("question"), settings).alias("named"))
+    named = questions.select("query_id", "embedding", named_areas(F.col("question"), settings).alias("named")).checkpoint()
     within = F.filter(F.lit(groups) if groups else F.array().cast("array<string>"),
                       lambda group: F.arrays_overlap(F.split(group, ","), F.col("named")))
     local = named.where(F.size("named") > 0).select("query_id", "embedding", F.explode(within).alias("areas"))

@@ -152,3 +152,23 @@ def test_ivf_cells_are_a_fixed_point_and_approx_recall(spark):
     everything = approx_topk(qdf, ddf, 5, n_cells=16, n_probe=16, dim=16).collect()
     assert sorted((r["query_id"], r["rank"], r["id"]) for r in everything) == \
         sorted((r["query_id"], r["rank"], r["id"]) for r in exact)
+
+
+def test_search_by_named_area_reads_its_tables_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    places = ["Sleman", "Bantul", None, "Kota Lor", "Sleman", "sleman dan Bantul"]
+    docs = spark.createDataFrame([(i, places[i % 6], [float(i), 0.0]) for i in range(60)], "id long, location string, embedding array<float>")
+    asked = [(1, "kopi di Sleman"), (2, "kopi"), (3, None), (4, "bantul atau sleman"), (5, "kopi di Kulon Progo")]
+    questions = spark.createDataFrame([(q, text, [20.2, 0.0]) for q, text in asked], "query_id long, question string, embedding array<float>")
+    located, named = docs.withColumn("location", counted("location")), questions.withColumn("question", counted("question"))
+    found = {}
+    for row in RT.named_area_topk(named, located, 3).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.id)
+    assert found == {1: [22, 18, 23], 2: [20, 21, 19], 3: [20, 21, 19], 4: [19, 22, 18]}
+    assert read.value == 65
